@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.functions.time import as_date, midnight
 from audience_engine.operators import audience as aud
+from audience_engine.operators.backfill import audience_size_backfill as backfill
 from audience_engine.operators import scoring
 from audience_engine.session import ensure_session
 from audience_engine.sources.tables import Tables
@@ -104,3 +105,11 @@ def audience_funnel(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_D
     t = _tables(spark, tables_dir)
     return scoring.audience_funnel(t.renter_profiles, t.renter_activity, t.suppression_list,
                                    t.renter_send_scores, as_date(run_date), threshold)
+
+
+def audience_size_backfill(spark: SparkSession, tables_dir: str, first=dt.date(2025, 4, 1),
+                           last=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Unscored and scored SMS audience sizes for every run date in a range."""
+    t = _tables(spark, tables_dir)
+    return backfill(t.renter_profiles, t.renter_activity, t.suppression_list, t.renter_send_scores,
+                    first, last, threshold)
