@@ -49,7 +49,7 @@ def _saved_plan(spark: SparkSession, t: Tables, campaign_id: str, run_date, thre
                 batch_size: int) -> DataFrame:
     planning.check_batch_size(batch_size)
     sent_ids = known_sends(t).where(F.col("campaign_id") == F.lit(campaign_id)).select("renter_id")
-    plan = planning.plan_sends(_scored(t, run_date, threshold, "sms"), sent_ids, runs.SCORED_ORDER,
+    plan = planning.plan_sends(_scored(t, run_date, threshold, "sms"), sent_ids, runs.scored_order(),
                                batch_size=batch_size)
     return runs.save(plan, new_work_dir(spark, "plan_sends"))
 

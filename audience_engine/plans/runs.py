@@ -22,12 +22,16 @@ from audience_engine.functions.time import as_date, date_lit
 from audience_engine.operators import delivery, gates, ledger, planning, reports, snapshots
 from audience_engine.operators.scoring import P
 
-#: Send order of a scored audience: best score first, then a fixed tie-break.
-SCORED_ORDER = [F.col(P).desc(), F.col("renter_id").asc(), F.col("last_login").asc_nulls_first(),
-                F.col("email").asc_nulls_first(), F.col("phone").asc_nulls_first()]
-#: Send order of an unscored audience.
-UNSCORED_ORDER = [F.col("renter_id").asc(), F.col("last_login").asc_nulls_first(),
-                  F.col("email").asc_nulls_first(), F.col("phone").asc_nulls_first()]
+def scored_order() -> list[Column]:
+    """Send order of a scored audience: best score first, then a fixed tie-break."""
+    return [F.col(P).desc(), F.col("renter_id").asc(), F.col("last_login").asc_nulls_first(),
+            F.col("email").asc_nulls_first(), F.col("phone").asc_nulls_first()]
+
+
+def unscored_order() -> list[Column]:
+    """Send order of an unscored audience."""
+    return [F.col("renter_id").asc(), F.col("last_login").asc_nulls_first(),
+            F.col("email").asc_nulls_first(), F.col("phone").asc_nulls_first()]
 
 
 @dataclasses.dataclass
@@ -115,7 +119,7 @@ def send_campaign(
     run_id = run_id or f"{campaign_id}__{d.isoformat()}__{uuid.uuid4().hex[:12]}"
     catch_up_ledger(spark, paths)
     sent_ids = ledger.read_ledger(spark, paths.ledger, campaign_id).select("renter_id")
-    plan = planning.plan_sends(recipients, sent_ids, order or SCORED_ORDER, batch_size=batch_size,
+    plan = planning.plan_sends(recipients, sent_ids, order or scored_order(), batch_size=batch_size,
                                dedupe=dedupe)
     plan = save(plan, paths.plan(run_id))
     delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("append").parquet(paths.log)
