@@ -14,12 +14,17 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
 
 ship_by_value(__name__)
 
-CHECK_TYPE = "valid boolean, reason string, normalized string"
+CHECK_TYPE = T.StructType([
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("normalized", T.StringType()),
+])
 
 
 def check_ledger_text(text: str | None) -> tuple[bool, str | None, str | None]:
