@@ -164,7 +164,11 @@ def send_wave(payloads: DataFrame, send_batch: Callable, log_path: str, *, campa
     """
     check_no_speculation(payloads.sparkSession)
     fn = make_batch_sender(send_batch, campaign_id, run_id, run_date, policy, sleep, seed)
-    ordered = payloads.repartitionByRange(max(1, concurrency), "batch_id").sortWithinPartitions("batch_id")
+    if concurrency <= 1:
+        spread = payloads.repartition(1)
+    else:
+        spread = payloads.repartitionByRange(concurrency, "batch_id")
+    ordered = spread.sortWithinPartitions("batch_id")
     ordered.select("batch_id", "recipients").mapInPandas(fn, LOG_DDL).write.mode("append").parquet(log_path)
 
 

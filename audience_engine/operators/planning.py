@@ -3,10 +3,11 @@
 Batches must be exact on any partitioning: pending rows are ranked from 0 in
 send order and ``batch_id = rank div batch_size``, so only the last batch is
 short. A global ``row_number`` would put every row in one task, and numbering
-inside each partition leaves a short batch per partition. Instead the pending
-rows are range-partitioned on the send order (Spark samples the boundaries),
-sorted within each range and checkpointed so positions are fixed; each
-range's row count gives its offset, and a row's rank is its range's offset
+inside each partition leaves a short batch per partition. Instead the
+labelled rows, pending first, are range-partitioned on the send order (Spark
+samples the boundaries), sorted within each range and checkpointed so
+positions are fixed and the audience is computed once; each range's count of
+pending rows gives its offset, and a pending row's rank is its range's offset
 plus its position in the range. The offsets table has one row per range, so
 broadcasting it is bounded by the number of ranges.
 """
@@ -28,29 +29,35 @@ def check_batch_size(batch_size: int) -> int:
     return batch_size
 
 
-def rank_in_order(df: DataFrame, order: list[Column], num_ranges: int | None = None) -> DataFrame:
+def rank_in_order(df: DataFrame, order: list[Column], num_ranges: int | None = None,
+                  counted: Column | None = None) -> DataFrame:
     """``df`` with ``send_rank``: 0, 1, 2, ... in ``order``, exact and gap-free.
 
     ``order`` must be a total order over the rows (add a unique key last).
-    The range-partitioned rows are checkpointed to the session's checkpoint
-    folder, so the ranks cannot change if a task is recomputed.
+    With ``counted``, only rows where it is true are ranked (others get NULL);
+    ``order`` must then put those rows first. The range-partitioned rows are
+    checkpointed to the session's checkpoint folder, so positions cannot
+    change if a task is recomputed, and the input is computed only once.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flag = F.lit(True) if counted is None else counted
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.withColumn("_counted", flag)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(POSITION_MASK)))
         .checkpoint(eager=True)
     )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.where("_counted").groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rank = F.when(F.col("_counted"), F.col("_offset") + F.col("_pos"))
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn("send_rank", (F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_range", "_pos", "_offset")
+        ranged.join(F.broadcast(offsets), "_range", "left")
+        .withColumn("send_rank", rank.cast("bigint"))
+        .drop("_range", "_pos", "_offset", "_counted")
     )
 
 
@@ -96,16 +103,11 @@ def plan_sends(
     completed with the id so ranks are total.
     """
     check_batch_size(batch_size)
-    order = list(order) + [F.col("renter_id").asc()]
+    order = list(order) + [F.col("renter_id").asc_nulls_last()]
     labelled = label_recipients(recipients, ledger_ids, order, dedupe=dedupe)
-    pending = rank_in_order(labelled.where(F.col("disposition") == "pending"), order, num_ranges)
-    pending = pending.withColumn("batch_id", F.floor(F.col("send_rank") / F.lit(batch_size)).cast("bigint"))
-    others = (
-        labelled.where(F.col("disposition") != "pending")
-        .withColumn("send_rank", F.lit(None).cast("bigint"))
-        .withColumn("batch_id", F.lit(None).cast("bigint"))
-    )
-    return pending.unionByName(others)
+    pending = F.col("disposition") == "pending"
+    ranked = rank_in_order(labelled, [pending.desc()] + order, num_ranges, counted=pending)
+    return ranked.withColumn("batch_id", F.floor(F.col("send_rank") / F.lit(batch_size)).cast("bigint"))
 
 
 def batch_payloads(plan: DataFrame, campaign_id: str,
