@@ -1,9 +1,11 @@
 """Dated audience snapshots: one Parquet folder per campaign and run date.
 
-A snapshot is written with a plain overwrite of its own dated folder, never a
-dynamic partition overwrite: with no rows, a dynamic overwrite would keep the
-old files, whereas overwriting the folder leaves it empty. Other dates and
-campaigns live in other folders and are never touched.
+Each write publishes a new version of the dated snapshot (see
+``sources.versions``); readers see only the newest one, so a rerun replaces
+the snapshot completely and an empty result leaves it empty, without deleting
+the earlier files. A dynamic partition overwrite would instead keep the old
+rows when the new result is empty. Other dates and campaigns live in other
+folders and are never touched.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.time import as_date, date_lit
+from audience_engine.sources import versions
 
 
 def snapshot_path(root: str, campaign_id: str, run_date: dt.date | str) -> str:
@@ -30,13 +33,13 @@ def with_run_columns(df: DataFrame, campaign_id: str, run_date: dt.date | str) -
 
 
 def write_snapshot(df: DataFrame, root: str, campaign_id: str, run_date: dt.date | str) -> str:
-    """Replace the snapshot of ``campaign_id`` on ``run_date`` with ``df``; return its path."""
-    path = snapshot_path(root, campaign_id, run_date)
-    with_run_columns(df, campaign_id, run_date).write.mode("overwrite").parquet(path)
-    return path
+    """Replace the snapshot of ``campaign_id`` on ``run_date`` with ``df``; return
+    the path of the new version."""
+    return versions.publish(with_run_columns(df, campaign_id, run_date),
+                            snapshot_path(root, campaign_id, run_date))
 
 
 def read_snapshot(spark: SparkSession, root: str, campaign_id: str, run_date: dt.date | str,
                   schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(snapshot_path(root, campaign_id, run_date))
+    """The current snapshot; ``None`` if none was ever written."""
+    return versions.read_latest(spark, snapshot_path(root, campaign_id, run_date), schema)

@@ -61,8 +61,8 @@ class CampaignPaths:
 
 
 def save(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and return the stored rows."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -121,9 +121,10 @@ def send_campaign(
     sent_ids = ledger.read_ledger(spark, paths.ledger, campaign_id).select("renter_id")
     plan = planning.plan_sends(recipients, sent_ids, order or scored_order(), batch_size=batch_size,
                                dedupe=dedupe)
-    plan = save(plan, paths.plan(run_id))
+    plan_path = paths.plan(f"{run_id}/{uuid.uuid4().hex}")
+    plan = save(plan, plan_path)
     delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("append").parquet(paths.log)
-    payloads = save(planning.batch_payloads(plan, campaign_id), paths.plan(run_id) + "_payloads")
+    payloads = save(planning.batch_payloads(plan, campaign_id), plan_path + "_payloads")
     n_batches = payloads.agg(F.max("batch_id")).first()[0]
     n_batches = 0 if n_batches is None else int(n_batches) + 1
     for first in range(0, n_batches, max(1, wave_batches)):
@@ -241,7 +242,7 @@ def record_run(spark: SparkSession, history_path: str, seed_history: DataFrame |
         base = seed_history if seed_history is not None else spark.createDataFrame(
             [], "campaign_id STRING, run_date DATE, audience_size BIGINT, total_sent BIGINT, "
                 "total_failed BIGINT, total_skipped BIGINT, elapsed_seconds DOUBLE")
-        base.select(*reports.HISTORY_COLUMNS).write.mode("overwrite").parquet(history_path)
+        base.select(*reports.HISTORY_COLUMNS).write.mode("errorifexists").parquet(history_path)
         stored = spark.read.parquet(history_path)
     reports.new_reports(stored, summaries).write.mode("append").parquet(history_path)
     return reports.with_report_key(spark.read.parquet(history_path))

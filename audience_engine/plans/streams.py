@@ -29,8 +29,8 @@ def activity_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None =
     load) with unusable rows set aside; return the stored rows."""
     t = _tables(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "activity_ingest")
-    ingest.load_activity(t.renter_activity, f"{root}/renter_activity", f"{root}/quarantine")
-    return ingest.read_activity_table(spark, f"{root}/renter_activity")
+    table, _ = ingest.load_activity(t.renter_activity, f"{root}/renter_activity", f"{root}/quarantine")
+    return ingest.read_activity_table(spark, table)
 
 
 def stream_activity_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

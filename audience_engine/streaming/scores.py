@@ -1,14 +1,17 @@
 """Score landing report, updated as score files arrive.
 
 Each micro-batch is reduced to one row per ``(score_date, renter_id)`` with
-its row count and latest time, written under its own batch id (a replayed
-batch replaces its own output). The report aggregates those partials, so a
-score arriving days late is still counted on its own date, and distinct
-renters are exact across batches.
+its row count and latest time, written under its batch id in a folder of its
+own attempt. A batch replayed after a restart covers the same files, so the
+report reads one attempt per batch id and aggregates those partials: a score
+arriving days late is still counted on its own date, and distinct renters
+are exact across batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,8 @@ from audience_engine.functions.time import utc_date
 from audience_engine.schemas import TABLE_DDL
 from audience_engine.streaming.common import epoch_path, file_stream, run_available
 
-PARTIAL_DDL = "score_date DATE, renter_id STRING, n_rows BIGINT, latest_scored_at TIMESTAMP"
+PARTIAL_DDL = ("score_date DATE, renter_id STRING, n_rows BIGINT, latest_scored_at TIMESTAMP, "
+               "epoch BIGINT, attempt STRING")
 
 
 def partial_landing(scores: DataFrame) -> DataFrame:
@@ -43,7 +47,8 @@ def start_score_freshness(spark: SparkSession, source_path: str, partials_root:
     scores = file_stream(spark, source_path, TABLE_DDL["renter_send_scores"], max_files_per_trigger)
 
     def write_partial(batch: DataFrame, epoch_id: int) -> None:
-        partial_landing(batch).write.mode("overwrite").parquet(epoch_path(partials_root, epoch_id))
+        path = f"{epoch_path(partials_root, epoch_id)}/attempt=a{uuid.uuid4().hex}"
+        partial_landing(batch).write.mode("errorifexists").parquet(path)
 
     writer = scores.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -57,7 +62,8 @@ def read_report(spark: SparkSession, partials_root: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         partials = spark.createDataFrame([], PARTIAL_DDL)
-    return landing_report(partials)
+    first = partials.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return landing_report(partials.join(first, ["epoch", "attempt"], "left_semi"))
 
 
 def score_freshness_available(spark: SparkSession, source_path: str, partials_root: str, checkpoint: str,

@@ -73,6 +73,8 @@ def test_batch_ingest_rerun_replaces(spark, sf_dir, scratch):
     table = read_table(spark, sf_dir, "renter_activity")
     out, quar = scratch + "/t", scratch + "/q"
     ingest.load_activity(table, out, quar)
+    ingest.load_activity(table.limit(10), out, quar)
     ingest.load_activity(table, out, quar)
-    kept, _ = ingest.split_activity(table)
-    assert ingest.read_activity_table(spark, out).count() == kept.count()
+    kept, quarantine = ingest.split_activity(table)
+    assert spark_rows(ingest.read_current_load(spark, out)) == spark_rows(kept)
+    assert ingest.read_current_load(spark, out).count() == kept.count()
