@@ -67,6 +67,17 @@ def on_day(ts: Column | str, day: dt.date | str) -> Column:
     return (c >= ts_lit(start)) & (c < ts_lit(start + dt.timedelta(days=1)))
 
 
+def date_range_if_present(df, column: str, first: dt.date, last: dt.date) -> Column:
+    """``first <= column <= last`` when ``df`` has that date column, else true.
+
+    Used next to the timestamp filter so tables stored partitioned by date
+    are pruned to the partitions a job needs.
+    """
+    if column not in df.columns:
+        return F.lit(True)
+    return F.col(column).between(date_lit(first), date_lit(last))
+
+
 def day_number(d: Column | str) -> Column:
     """Days since 1970-01-01, for range frames over dates."""
     c = F.col(d) if isinstance(d, str) else d

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import non_empty
-from audience_engine.functions.time import as_date, date_lit, midnight, ts_lit, utc_date
+from audience_engine.functions.time import (
+    as_date,
+    date_lit,
+    date_range_if_present,
+    midnight,
+    ts_lit,
+    utc_date,
+)
 
 #: Contact column and consent flag for each delivery channel.
 CHANNELS = {
@@ -47,9 +54,12 @@ def search_counts(
     """
     run_ts = midnight(run_date)
     start = run_ts - dt.timedelta(days=lookback_days)
+    d = as_date(run_date)
     return (
         activity.where(
-            (F.col("event_type") == F.lit(event_type))
+            date_range_if_present(activity, "event_date", d - dt.timedelta(days=lookback_days),
+                                  d - dt.timedelta(days=1))
+            & (F.col("event_type") == F.lit(event_type))
             & F.col("renter_id").isNotNull()
             & (F.col("event_timestamp") >= ts_lit(start))
             & (F.col("event_timestamp") < ts_lit(run_ts))

@@ -40,12 +40,12 @@ def score_quality_by_day(scores: DataFrame) -> DataFrame:
     """Per score date: rows that are NULL, NaN, out of [0, 1], versionless,
     exact repeats, and (renter, instant) pairs scored with differing rows.
 
-    One shuffle on ``(renter_id, scored_at)`` serves both the distinct-row
-    count and the per-instant count, since both group by a superset of it.
+    Two aggregation levels, both combining map-side: whole rows first, then
+    ``(renter_id, scored_at)``. Many differing rows at one instant are spread
+    by the first level before the second counts them.
     """
     p = F.col(P)
-    rows = scores.repartition("renter_id", "scored_at")
-    whole = rows.groupBy("renter_id", "scored_at", P, "model_version").agg(
+    whole = scores.groupBy("renter_id", "scored_at", P, "model_version").agg(
         F.count(F.lit(1)).alias("mult")
     )
     flags = {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import count_where, score_rank_key, usable_score
-from audience_engine.functions.time import as_instant, date_lit, on_day, ts_lit
+from audience_engine.functions.time import as_date, as_instant, date_lit, date_range_if_present, on_day, ts_lit
 from audience_engine.operators import audience as aud
 from audience_engine.operators.audience import AUDIENCE_COLUMNS
 
@@ -57,12 +57,14 @@ def latest_scores(
     chosen row. Columns: ``renter_id, predicted_conversion_probability,
     model_version, scored_at``.
     """
-    cond = on_day("scored_at", run_date) & F.col("renter_id").isNotNull()
+    d = as_date(run_date)
+    cond = (date_range_if_present(scores, "score_date", d, d) & on_day("scored_at", run_date)
+            & F.col("renter_id").isNotNull())
     if model_version is not None:
         cond = cond & (F.col("model_version") == F.lit(model_version))
     if cutoff is not None:
         cond = cond & (F.col("scored_at") <= ts_lit(as_instant(cutoff)))
-    return latest_per_key(scores.select(*SCORE_COLUMNS).where(cond), ["renter_id"])
+    return latest_per_key(scores.where(cond).select(*SCORE_COLUMNS), ["renter_id"])
 
 
 def scored_rows(audience: DataFrame, latest: DataFrame, threshold: float = 0.30) -> DataFrame:

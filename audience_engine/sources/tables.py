@@ -39,13 +39,23 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+#: Date partition columns kept when a table is stored partitioned by them, so
+#: jobs can prune partitions with a filter on the date as well as the time.
+DATE_PARTITIONS = {"renter_activity": "event_date", "renter_send_scores": "score_date"}
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name`` with their declared types."""
+    """Select the declared columns of table ``name`` with their declared types
+    (plus its date partition column, when the storage has one)."""
     fields = _fields(name)
     missing = [f.name for f in fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]
+    part = DATE_PARTITIONS.get(name)
+    if part and part in df.columns:
+        cols.append(F.col(part).cast("date").alias(part))
+    return df.select(cols)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

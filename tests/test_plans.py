@@ -34,3 +34,17 @@ def test_reports_stay_in_the_jvm(spark, sf_dir):
     for df in [gates.validate_history(spark, sf_dir), monitoring.campaign_health_daily(spark, sf_dir),
                monitoring.overlapping_runs(spark, sf_dir), audience.audience_size_backfill(spark, sf_dir)]:
         assert "Python" not in plan_text(df)
+
+
+def test_date_partitioned_activity_is_pruned(spark, sf_dir, scratch):
+    from audience_engine.operators import audience as aud
+    from audience_engine.operators import ingest
+    from audience_engine.sources.tables import conform, read_table
+    from frames import spark_rows
+
+    raw = read_table(spark, sf_dir, "renter_activity")
+    table, _ = ingest.load_activity(raw, scratch + "/activity", scratch + "/quarantine")
+    stored = conform(spark.read.parquet(table), "renter_activity")
+    counts = aud.search_counts(stored, "2025-06-30")
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(counts)
+    assert spark_rows(counts) == spark_rows(aud.search_counts(raw, "2025-06-30"))
