@@ -75,3 +75,33 @@ def export_ledger(ledger: DataFrame) -> DataFrame:
         "renter_ids",
         F.to_json(F.create_map(F.col("campaign_id"), F.col("renter_ids"))).alias("document"),
     )
+
+
+def legacy_ledger_gaps(legacy_pairs: DataFrame, cutoff, delivery_log: DataFrame) -> DataFrame:
+    """Audit the legacy ledger against the delivery log, per campaign.
+
+    ``cutoff`` is the newest write time of a valid legacy document (``None``
+    when there is none). Columns: ``campaign_id, legacy_pairs, logged_pairs,
+    in_both, legacy_only`` (listed as sent but never logged as sent) and
+    ``missed_before_cutoff`` (logged as sent before the cutoff but absent from
+    the legacy ledger: people a rerun from the legacy files alone would
+    contact again).
+    """
+    logged = (
+        delivery_log.where((F.col("outcome") == "sent") & F.col("renter_id").isNotNull())
+        .groupBy(*KEYS)
+        .agg(F.min("sent_at").alias("first_sent"))
+    )
+    legacy = legacy_pairs.select(*KEYS).distinct().withColumn("_legacy", F.lit(True))
+    both = logged.join(legacy, KEYS, "full_outer")
+    before_cutoff = F.lit(False) if cutoff is None else F.col("first_sent") <= F.lit(cutoff).cast("timestamp")
+    in_log = F.col("first_sent").isNotNull()
+    in_legacy = F.col("_legacy").isNotNull()
+    return both.groupBy("campaign_id").agg(
+        F.count_if(in_legacy).cast("bigint").alias("legacy_pairs"),
+        F.count_if(in_log).cast("bigint").alias("logged_pairs"),
+        F.count_if(in_log & in_legacy).cast("bigint").alias("in_both"),
+        F.count_if(in_legacy & ~in_log).cast("bigint").alias("legacy_only"),
+        F.count_if(in_log & ~in_legacy & before_cutoff).cast("bigint")
+        .alias("missed_before_cutoff"),
+    )

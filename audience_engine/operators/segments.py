@@ -206,3 +206,28 @@ def segment_run_summary(
                      size_verdict(size, F.col("baseline"), multiplier))
     return out.select("segment_id", "campaign_id", "action", size.alias("audience_size"), "baseline",
                       verdict.alias("verdict"))
+
+
+def segment_overlap(audiences: DataFrame) -> DataFrame:
+    """Per sending segment: its rows, distinct renters, and renters who are
+    also in another segment's audience that day (contacted more than once).
+
+    Each renter's segment count comes from one aggregation over distinct
+    ``(segment_id, renter_id)``; no pairs of segments are formed. Columns:
+    ``segment_id, campaign_id, audience_rows, renters, shared_renters,
+    shared_share``.
+    """
+    members = audiences.where(F.col("renter_id").isNotNull()).select("segment_id", "renter_id").distinct()
+    reach = members.groupBy("renter_id").agg(F.count(F.lit(1)).alias("_segments"))
+    shared = members.join(reach, "renter_id").groupBy("segment_id").agg(
+        F.count(F.lit(1)).alias("renters"),
+        F.count_if(F.col("_segments") > 1).cast("bigint").alias("shared_renters"),
+    )
+    rows = audiences.groupBy("segment_id", "campaign_id").agg(F.count(F.lit(1)).alias("audience_rows"))
+    out = rows.join(shared, "segment_id", "left").select(
+        "segment_id", "campaign_id", "audience_rows",
+        F.coalesce("renters", F.lit(0)).cast("bigint").alias("renters"),
+        F.coalesce("shared_renters", F.lit(0)).cast("bigint").alias("shared_renters"),
+    )
+    return out.withColumn("shared_share", F.try_divide(F.col("shared_renters").cast("double"),
+                                                        F.col("renters").cast("double")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from audience_engine.operators import delivery, ledger, planning, reports, snapshots
 from audience_engine.plans import runs
 from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _scored, _tables
-from audience_engine.sources.ledger_files import import_ledger
+from audience_engine.sources.ledger_files import checked_documents, import_ledger
 from audience_engine.sources.tables import Tables
 from audience_engine.sources.workspace import new_work_dir
 
@@ -145,3 +145,12 @@ def record_run_report(spark: SparkSession, tables_dir: str, history_path: str |
     t = _tables(spark, tables_dir)
     path = history_path or new_work_dir(spark, "record_run_report")
     return runs.record_run(spark, path, t.campaign_runs, reports.run_outcome_counts(t.delivery_log))
+
+
+def legacy_ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: legacy ledger pairs against logged sends, and sends before
+    the legacy cutoff that the legacy files miss."""
+    t = _tables(spark, tables_dir)
+    legacy, _ = import_ledger(t.sent_ledger_docs)
+    cutoff = checked_documents(t.sent_ledger_docs).where("_check.valid").agg(F.max("written_at")).first()[0]
+    return ledger.legacy_ledger_gaps(legacy, cutoff, t.delivery_log)

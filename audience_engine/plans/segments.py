@@ -48,3 +48,9 @@ def segment_run_summary(spark: SparkSession, tables_dir: str, run_date=DEFAULT_R
     t = _tables(spark, tables_dir)
     resolved, audiences = _audiences(t, run_date, started_at, as_of)
     return seg.segment_run_summary(resolved, audiences, t.campaign_runs, run_date)
+
+
+def segment_overlap(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+                    started_at=None, as_of=None) -> DataFrame:
+    """Per sending segment: renters also in another segment's audience that day."""
+    return seg.segment_overlap(_audiences(_tables(spark, tables_dir), run_date, started_at, as_of)[1])
