@@ -1,4 +1,4 @@
--- Action per valid segment on 2025-06-30 (run started 05:00, judged at 08:00 UTC).
+-- Action per valid segment on 2025-06-30 (run started 05:00, decided at 08:00 UTC).
 WITH seg AS (
     SELECT s.*, string_split(model_table, '.')[2] AS tbl
     FROM (SELECT *, count(*) OVER (PARTITION BY id) AS n_same FROM segments) s
