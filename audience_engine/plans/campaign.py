@@ -9,7 +9,6 @@ ledger, summary) runs end to end over the given tables.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession

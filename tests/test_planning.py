@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from audience_engine.operators import planning
 from audience_engine.plans.runs import scored_order
@@ -90,4 +89,3 @@ def test_plan_uses_no_python(spark):
     out = plan(spark, recipients(spark, 10))
     text = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
-    assert F is not None

@@ -12,13 +12,8 @@ from audience_engine.streaming import activity, batch_log, scores
 from frames import spark_rows
 
 
-def split_into_files(spark, df, folder, parts):
-    """Write ``df`` as ``parts`` files, added to ``folder`` one run at a time."""
-    chunks = df.randomSplit([1.0] * parts, seed=7)
-    return [(chunk, os.path.join(folder, f"part-{i:03d}")) for i, chunk in enumerate(chunks)]
-
-
 def land(chunk, folder, i):
+    """Drop ``chunk`` into ``folder`` as one new Parquet file, as a producer would."""
     chunk.coalesce(1).write.mode("overwrite").parquet(f"{folder}/tmp-{i}")
     src = f"{folder}/tmp-{i}"
     for name in os.listdir(src):
@@ -75,6 +70,6 @@ def test_batch_ingest_rerun_replaces(spark, sf_dir, scratch):
     ingest.load_activity(table, out, quar)
     ingest.load_activity(table.limit(10), out, quar)
     ingest.load_activity(table, out, quar)
-    kept, quarantine = ingest.split_activity(table)
+    kept, _ = ingest.split_activity(table)
     assert spark_rows(ingest.read_current_load(spark, out)) == spark_rows(kept)
     assert ingest.read_current_load(spark, out).count() == kept.count()
