@@ -146,18 +146,24 @@ def segment_audiences(
     if unscored:
         parts.append(
             audience.select("*", F.explode(_literal_segments(unscored)).alias("_seg")).select(
-                F.col("_seg.segment_id").alias("segment_id"), F.col("_seg.campaign_id").alias("campaign_id"),
-                *AUDIENCE_COLUMNS, F.lit(None).cast("double").alias(P), F.lit(None).cast("string").alias("model_version"),
+                F.col("_seg.segment_id").alias("segment_id"),
+                F.col("_seg.campaign_id").alias("campaign_id"),
+                *AUDIENCE_COLUMNS,
+                F.lit(None).cast("double").alias(P),
+                F.lit(None).cast("string").alias("model_version"),
             )
         )
     for table in sorted({r["table"] for r in scored}):
-        day = score_tables[table].select(*SCORE_COLUMNS).where(on_day("scored_at", run_date) & F.col("renter_id").isNotNull())
+        day = score_tables[table].select(*SCORE_COLUMNS).where(
+            on_day("scored_at", run_date) & F.col("renter_id").isNotNull()
+        )
         tagged = []
         pinned = [r for r in scored if r["table"] == table and r["model_version_pin"] is not None]
         anyver = [r for r in scored if r["table"] == table and r["model_version_pin"] is None]
         if pinned:
             pins = audience.sparkSession.createDataFrame(
-                [(r["segment_id"], r["campaign_id"], float(r["threshold"]), r["model_version_pin"]) for r in pinned],
+                [(r["segment_id"], r["campaign_id"], float(r["threshold"]), r["model_version_pin"])
+                 for r in pinned],
                 "segment_id STRING, campaign_id STRING, threshold DOUBLE, _pin STRING",
             )
             tagged.append(day.join(F.broadcast(pins), day["model_version"] == pins["_pin"]).drop("_pin"))

@@ -16,7 +16,8 @@ from audience_engine.operators import delivery_metrics as dm
 from audience_engine.schemas import TABLE_DDL
 from audience_engine.streaming.common import file_stream, run_available
 
-BATCH_COLUMNS = ["batch_id", "campaign_id", "run_id", "batch_size", "status_code", "attempts", "elapsed_ms", "sent_at"]
+BATCH_COLUMNS = ["batch_id", "campaign_id", "run_id", "batch_size", "status_code", "attempts", "elapsed_ms",
+                 "sent_at"]
 
 
 def start_distinct_batches(spark: SparkSession, source_path: str, table_path: str, checkpoint: str, *,
