@@ -192,9 +192,21 @@ def skipped_rows(plan: DataFrame, campaign_id: str, run_id: str, run_date: dt.da
     return log
 
 
+def log_exists(spark: SparkSession, log_path: str) -> bool:
+    try:
+        spark.read.option("recursiveFileLookup", "true").schema(LOG_DDL).parquet(log_path)
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+
+
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every log row under ``log_path``, whatever the folder nesting (runs,
+    attempts and waves each write a folder of their own)."""
     try:
-        return spark.read.schema(LOG_DDL).parquet(log_path)
+        return spark.read.option("recursiveFileLookup", "true").schema(LOG_DDL).parquet(log_path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise

@@ -42,18 +42,30 @@ def read_ledger(spark: SparkSession, path: str, campaign_id: str | None = None)
     return ledger
 
 
-def record_sent(spark: SparkSession, path: str, pairs: DataFrame) -> DataFrame:
+def record_sent(spark: SparkSession, path: str, pairs: DataFrame, campaign_id: str | None = None) -> DataFrame:
     """Append the pairs not yet in the ledger at ``path``; return the ledger.
 
-    Empty input writes nothing.
+    With ``campaign_id``, only that campaign's pairs are considered and only
+    its ledger partition is read. Empty input writes nothing.
     """
-    existing = read_ledger(spark, path)
-    fresh = pairs.select(*KEYS).where(F.col("renter_id").isNotNull()).distinct().join(
-        existing, KEYS, "left_anti"
-    )
-    fresh = fresh.repartition("campaign_id", "renter_id")
-    fresh.write.mode("append").partitionBy("campaign_id").parquet(path)
-    return read_ledger(spark, path)
+    existing = read_ledger(spark, path, campaign_id)
+    candidates = pairs.select(*KEYS).where(F.col("renter_id").isNotNull())
+    if campaign_id is not None:
+        candidates = candidates.where(F.col("campaign_id") == F.lit(campaign_id))
+    fresh = candidates.distinct().join(existing, KEYS, "left_anti")
+    append_new(fresh, path)
+    return read_ledger(spark, path, campaign_id)
+
+
+def append_new(pairs: DataFrame, path: str) -> None:
+    """Append pairs known to be absent from the ledger (no lookup).
+
+    Used after each delivery wave: its recipients were pending, so not in
+    the ledger when the run was planned, and one writer per campaign runs.
+    """
+    pairs.select(*KEYS).repartition("campaign_id", "renter_id").write.mode("append").partitionBy(
+        "campaign_id"
+    ).parquet(path)
 
 
 def export_ledger(ledger: DataFrame) -> DataFrame:

@@ -87,8 +87,7 @@ def deliver_batches(spark: SparkSession, tables_dir: str, campaign_id: str = SHA
     paths = _seeded_paths(spark, t, "deliver_batches")
     summary = runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                                  send_batch, paths, batch_size=batch_size, concurrency=concurrency)
-    run_id = summary.first()["run_id"]
-    return delivery.read_log(spark, paths.log).where(F.col("run_id") == F.lit(run_id))
+    return delivery.read_log(spark, paths.run_log(summary.first()["run_id"]))
 
 
 def send_campaign(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,

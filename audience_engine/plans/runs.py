@@ -59,6 +59,13 @@ class CampaignPaths:
     def plan(self, run_id: str) -> str:
         return f"{self.root}/plans/{run_id}"
 
+    def run_log(self, run_id: str) -> str:
+        """Log rows of every attempt of one run."""
+        return f"{self.log}/{run_id}"
+
+    def attempt_log(self, run_id: str, attempt: str) -> str:
+        return f"{self.run_log(run_id)}/attempt-{attempt}"
+
 
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return the stored rows."""
@@ -66,10 +73,12 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def catch_up_ledger(spark: SparkSession, paths: CampaignPaths) -> DataFrame:
-    """Record every logged success in the ledger, e.g. after a crash between
-    a wave's log write and its ledger append."""
-    return ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(delivery.read_log(spark, paths.log)))
+def catch_up_ledger(spark: SparkSession, paths: CampaignPaths, campaign_id: str) -> None:
+    """Record every logged success of the campaign in its ledger partition,
+    e.g. after a crash between a wave's log write and its ledger append."""
+    if delivery.log_exists(spark, paths.log):
+        ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(delivery.read_log(spark, paths.log)),
+                           campaign_id)
 
 
 def summarize_run(log: DataFrame, run_id: str, elapsed_seconds: float | None = None) -> DataFrame:
@@ -117,25 +126,27 @@ def send_campaign(
     started = time.perf_counter()
     d = as_date(run_date)
     run_id = run_id or f"{campaign_id}__{d.isoformat()}__{uuid.uuid4().hex[:12]}"
-    catch_up_ledger(spark, paths)
+    if "/" in run_id:
+        raise ValueError(f"run_id may not contain '/': {run_id!r}")
+    catch_up_ledger(spark, paths, campaign_id)
     sent_ids = ledger.read_ledger(spark, paths.ledger, campaign_id).select("renter_id")
+    attempt_log = paths.attempt_log(run_id, uuid.uuid4().hex[:12])
     plan = planning.plan_sends(recipients, sent_ids, order or scored_order(), batch_size=batch_size,
                                dedupe=dedupe)
     plan_path = paths.plan(f"{run_id}/{uuid.uuid4().hex}")
     plan = save(plan, plan_path)
-    delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("append").parquet(paths.log)
+    delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("errorifexists").parquet(
+        f"{attempt_log}/skipped")
     payloads = save(planning.batch_payloads(plan, campaign_id), plan_path + "_payloads")
     n_batches = payloads.agg(F.max("batch_id")).first()[0]
     n_batches = 0 if n_batches is None else int(n_batches) + 1
     for first in range(0, n_batches, max(1, wave_batches)):
         wave = payloads.where(F.col("batch_id").between(first, first + wave_batches - 1))
-        delivery.send_wave(wave, send_batch, paths.log, campaign_id=campaign_id, run_id=run_id,
+        wave_path = f"{attempt_log}/wave-{first:010d}"
+        delivery.send_wave(wave, send_batch, wave_path, campaign_id=campaign_id, run_id=run_id,
                            run_date=d, policy=policy, concurrency=concurrency, sleep=sleep)
-        wave_log = delivery.read_log(spark, paths.log).where(
-            (F.col("run_id") == F.lit(run_id)) & F.col("batch_id").between(first, first + wave_batches - 1)
-        )
-        ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(wave_log))
-    summary = summarize_run(delivery.read_log(spark, paths.log), run_id, time.perf_counter() - started)
+        ledger.append_new(ledger.sent_pairs(delivery.read_log(spark, wave_path)), paths.ledger)
+    summary = summarize_run(delivery.read_log(spark, attempt_log), run_id, time.perf_counter() - started)
     return summary.select(F.lit(campaign_id).alias("campaign_id"), date_lit(d).alias("run_date"),
                           F.lit(run_id).alias("run_id"), "*")
 
