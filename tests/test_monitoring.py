@@ -59,3 +59,70 @@ def test_latency_percentiles_within_rank_bound(spark, sf_dir):
         for q, v in [(0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])]:
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+LOG_DDL = ("campaign_id STRING, run_date DATE, run_id STRING, batch_id BIGINT, renter_id STRING, outcome STRING, "
+           "status_code INT, attempts INT, elapsed_ms DOUBLE, error_type STRING, error STRING, response_body STRING, "
+           "sent_at TIMESTAMP")
+D1 = dt.date(2025, 1, 1)
+
+
+def log_row(renter, outcome="sent", batch=1, body=None, status=200, at=None, campaign="c", day=D1):
+    return (campaign, day, "run", batch, renter, outcome, status, 1, 1.0, None, None, body,
+            at or dt.datetime(day.year, day.month, day.day, 5, tzinfo=UTC))
+
+
+def test_reconcile_statuses(spark):
+    log = spark.createDataFrame([log_row("a"), log_row("a"), log_row("b"), log_row("d"), log_row("d", batch=2),
+                                 log_row("e", outcome="failed")], LOG_DDL)
+    export = spark.createDataFrame(
+        [("m1", "c", "a", "delivered", t(6)), ("m2", "c", "c", "delivered", t(6)), ("m3", "c", "d", "delivered", t(6)),
+         ("m1", "c", "a", "delivered", t(6))],
+        "message_id STRING, campaign_id STRING, renter_id STRING, status STRING, reported_at TIMESTAMP")
+    got = {r["renter_id"]: (r["ours"], r["theirs"], r["status"])
+           for r in dm.reconcile_deliveries(log, export).collect()}
+    assert got == {"a": (1, 1, "matched"), "b": (1, 0, "missing"), "c": (0, 1, "unexpected"),
+                   "d": (2, 1, "duplicated")}
+
+
+def test_unsubscribe_window_bounds(spark):
+    sent = t(5)
+    log = spark.createDataFrame([log_row(r, at=sent) for r in ["a", "b", "c", "d", "e"]], LOG_DDL)
+    week = dt.timedelta(days=7)
+    sup = spark.createDataFrame(
+        [("a", " Unsubscribed ", sent + week), ("b", "unsubscribed", sent + week + dt.timedelta(seconds=1)),
+         ("c", "unsubscribed", sent), ("d", "bounced", sent + dt.timedelta(hours=1)),
+         ("e", "unsubscribed", sent - dt.timedelta(days=1)), ("e", "unsubscribed", sent + dt.timedelta(days=3))],
+        "renter_id STRING, suppression_reason STRING, suppressed_at TIMESTAMP")
+    row = dm.campaign_outcomes(log, sup).first()
+    assert (row["reached"], row["unsubscribed"]) == (5, 2)
+    assert row["unsubscribe_rate"] == 0.4
+
+
+def test_failure_breakdown_reads_json_replies(spark):
+    bodies = ['{"error": {"code": 503, "message": "unavailable"}}', "not json", None, '{"error": {"code": "x"}}',
+              '{"error": {"code": 503, "message": "unavailable"}}']
+    log = spark.createDataFrame([log_row(f"r{i}", outcome="failed", body=b, status=503) for i, b in enumerate(bodies)]
+                                + [log_row("r0", outcome="failed", body=bodies[0], status=503)], LOG_DDL)
+    got = sorted((r["error_code"] or 0, r["error_message"] or "", r["recipients"])
+                 for r in dm.failure_breakdown(log).collect())
+    assert got == [(0, "", 3), (503, "unavailable", 2)]
+
+
+def test_retry_backlog(spark):
+    log = spark.createDataFrame(
+        [log_row("a", "failed", batch=1), log_row("a", "failed", batch=2, day=dt.date(2025, 1, 2)),
+         log_row("b", "failed"), log_row("b", "sent", day=dt.date(2025, 1, 3)), log_row("c", "skipped"),
+         log_row(None, "failed")], LOG_DDL)
+    got = {r["renter_id"]: r["failures"] for r in dm.retry_backlog(log).collect()}
+    assert got == {"a": 2}
+
+
+def test_delivery_rates_normalise_status(spark):
+    export = spark.createDataFrame(
+        [("m1", "c", "a", "DELIVERED", t(6)), ("m2", "c", "b", " delivered", t(7)), ("m3", "c", "c", "expired", t(8)),
+         ("m4", "c", "d", "bounced", t(9)), ("m4", "c", "d", "bounced", t(9))],
+        "message_id STRING, campaign_id STRING, renter_id STRING, status STRING, reported_at TIMESTAMP")
+    row = dm.provider_delivery_rates(export).first()
+    assert (row["messages"], row["delivered"], row["expired"], row["other"]) == (4, 2, 1, 1)
+    assert row["delivered_rate"] == 0.5
