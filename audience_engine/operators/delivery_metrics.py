@@ -9,11 +9,12 @@ outage streak search, which orders one run's batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import count_where, is_server_error, is_success, ratio
 from audience_engine.functions.time import utc_date
+from audience_engine.operators.planning import running_count
 
 #: Lower bounds, in milliseconds, of the default latency buckets; the last is open.
 LATENCY_BOUNDS_MS = [0.0, 100.0, 250.0, 500.0, 1000.0, 2500.0, 5000.0]
@@ -143,22 +144,18 @@ def rate_limit_summary(send_batches: DataFrame) -> DataFrame:
 def outage_streaks(send_batches: DataFrame, n: int = 5) -> DataFrame:
     """Maximal runs of at least ``n`` consecutive failed batches within a run.
 
-    Batches are ordered by ``sent_at`` then ``batch_id``. The streak id of a
-    failed batch is the number of successes before it in its run (a running
-    sum), so each streak is one group. Columns: ``run_id, campaign_id,
-    streak_start, streak_end, n_batches, first_batch_id``.
+    Batches are ordered by ``run_id``, ``sent_at`` then ``batch_id``. A failed
+    batch's streak key is the number of successes before it in that order
+    (an exact running count over the whole log, split into ranges so one long
+    run is not ordered in a single task); failures of one run with the same
+    key are consecutive. Columns: ``run_id, campaign_id, streak_start,
+    streak_end, n_batches, first_batch_id``.
     """
-    order = Window.partitionBy("run_id").orderBy("sent_at", "batch_id")
     ok = is_success("status_code")
-    marked = (
-        distinct_batches(send_batches)
-        .select("run_id", "campaign_id", "batch_id", "sent_at", ok.alias("_ok"))
-        .withColumn(
-            "_streak",
-            F.sum(F.col("_ok").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .where(~F.col("_ok"))
-    )
+    batches = distinct_batches(send_batches).select(
+        "run_id", "campaign_id", "batch_id", "sent_at", ok.alias("_ok"))
+    order = [F.col("run_id").asc(), F.col("sent_at").asc(), F.col("batch_id").asc()]
+    marked = running_count(batches, order, F.col("_ok"), "_streak").where(~F.col("_ok"))
     first = F.struct("sent_at", "batch_id")
     return (
         marked.groupBy("run_id", "_streak")

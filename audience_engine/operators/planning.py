@@ -61,6 +61,38 @@ def rank_in_order(df: DataFrame, order: list[Column], num_ranges: int | None = N
     )
 
 
+def running_count(df: DataFrame, order: list[Column], flag: Column, name: str,
+                  num_ranges: int | None = None) -> DataFrame:
+    """``df`` with ``name``: how many rows up to and including this one, in
+    ``order``, have ``flag`` true (a NULL flag counts as false).
+
+    ``order`` must be a total order over the rows. As in ``rank_in_order``,
+    the rows are range-partitioned on ``order`` and checkpointed; each range's
+    flagged rows give its offset, and a running sum inside the range adds the
+    rest. One key spanning many ranges is spread over their tasks.
+    """
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.withColumn("_flag", F.coalesce(flag.cast("int"), F.lit(0)))
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(POSITION_MASK)))
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy("_range").agg(F.sum("_flag").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_range").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumn("_local", F.sum("_flag").over(local))
+        .join(F.broadcast(offsets), "_range", "left")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_flag", "_range", "_pos", "_offset", "_local")
+    )
+
+
 def label_recipients(
     recipients: DataFrame, ledger_ids: DataFrame, order: list[Column], *, dedupe: bool = True
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from audience_engine.operators import delivery_metrics as dm
 from audience_engine.operators import run_metrics
 from audience_engine.plans import monitoring
@@ -126,3 +128,55 @@ def test_delivery_rates_normalise_status(spark):
     row = dm.provider_delivery_rates(export).first()
     assert (row["messages"], row["delivered"], row["expired"], row["other"]) == (4, 2, 1, 1)
     assert row["delivered_rate"] == 0.5
+
+
+BATCH_DDL = ("batch_id BIGINT, campaign_id STRING, run_id STRING, batch_index INT, batch_size INT, status_code INT, "
+             "attempts INT, elapsed_ms DOUBLE, error_type STRING, error STRING, failed_ids ARRAY<STRING>, "
+             "sent_at TIMESTAMP")
+
+
+def brute_streaks(rows, n=5):
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r[2], []).append(r)
+    found = set()
+    for run, batches in by_run.items():
+        batches.sort(key=lambda r: (r[11], r[0]))
+        streak = []
+        for r in batches + [None]:
+            if r is not None and not (r[5] is not None and 200 <= r[5] <= 299):
+                streak.append(r)
+                continue
+            if len(streak) >= n:
+                found.add((run, streak[0][1], streak[0][11], streak[-1][11], len(streak), streak[0][0]))
+            streak = []
+    return found
+
+
+def test_outage_streaks_across_ranges_match_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(1500):
+        run = "hot" if i % 3 else f"r{i % 4}"
+        status = rnd.choice([200, 200, 503, 500, 429, None])
+        rows.append((i, "c" if run == "hot" else "d", run, i, 100, status, 1, 1.0, None, None, None,
+                     t(0) + dt.timedelta(seconds=rnd.randrange(900))))
+    got = {(r[0], r[1], r[2].replace(tzinfo=UTC), r[3].replace(tzinfo=UTC), r[4], r[5])
+           for r in dm.outage_streaks(spark.createDataFrame(rows, BATCH_DDL).repartition(5)).collect()}
+    assert got == brute_streaks(rows) and any(r[0] == "hot" for r in got)
+
+
+def test_running_count_is_exact_on_any_number_of_ranges(spark):
+    from audience_engine.operators.planning import running_count
+    import random
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice([True, False, None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k INT, f BOOLEAN").repartition(3)
+    expected, total = {}, 0
+    for k, f in rows:
+        total += bool(f)
+        expected[k] = total
+    for ranges in (1, 6, 37):
+        got = {r["k"]: r["c"] for r in running_count(df, [F.col("k")], F.col("f"), "c", ranges).collect()}
+        assert got == expected
