@@ -72,12 +72,14 @@ def export_ledger(ledger: DataFrame) -> DataFrame:
     """One JSON ledger document per campaign with its sorted distinct ids.
 
     Columns: ``campaign_id, renter_ids, document``. The file format holds a
-    campaign's whole id list in one document, so the list is gathered in one
-    task after a distributed ``distinct``; use it for export, not for lookups.
+    campaign's whole id list in one document, so each list is gathered into
+    one row after a distributed ``distinct``; ``write_ledger_documents``
+    writes the same documents to storage without gathering them. Pairs
+    without a campaign have no document key and are left out.
     """
     grouped = (
         ledger.select(*KEYS)
-        .where(F.col("renter_id").isNotNull())
+        .where(F.col("campaign_id").isNotNull() & F.col("renter_id").isNotNull())
         .distinct()
         .groupBy("campaign_id")
         .agg(F.array_sort(F.collect_list("renter_id")).alias("renter_ids"))
@@ -89,6 +91,53 @@ def export_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _json_string(col: str):
+    """``col`` as a JSON string literal, quotes and escapes included."""
+    return F.regexp_extract(F.to_json(F.array(F.col(col))), r"^\[(.*)\]$", 1)
+
+
+def write_ledger_documents(ledger: DataFrame, path: str, num_ranges: int | None = None) -> None:
+    """Write each campaign's JSON ledger document as ordered text parts.
+
+    ``path/campaign_id=<id>/`` gets part files which, joined in file-name
+    order, form ``{"<campaign_id>": [<distinct ids in code-point order>]}``.
+    The lines are range-partitioned on ``(campaign_id, renter_id)``, so a
+    campaign holding a large share of the ledger is written by many tasks
+    and no row carries its whole id list. The per-campaign minimum id says
+    which line goes without a leading comma; that table has one row per
+    campaign, and adaptive execution broadcasts it when it is small.
+    """
+    spark = ledger.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        ledger.select(*KEYS)
+        .where(F.col("campaign_id").isNotNull() & F.col("renter_id").isNotNull())
+        .distinct()
+    )
+    first = pairs.groupBy("campaign_id").agg(F.min("renter_id").alias("_first"))
+    comma = F.when(F.col("renter_id") == F.col("_first"), F.lit("")).otherwise(F.lit(","))
+    ids = pairs.join(first, "campaign_id").select(
+        "campaign_id", F.lit(1).alias("_section"), "renter_id",
+        F.concat(comma, _json_string("renter_id")).alias("value"),
+    )
+    edges = [
+        first.select("campaign_id", F.lit(0).alias("_section"), F.lit(None).cast("string").alias("renter_id"),
+                     F.concat(F.lit("{"), _json_string("campaign_id"), F.lit(": [")).alias("value")),
+        first.select("campaign_id", F.lit(2).alias("_section"), F.lit(None).cast("string").alias("renter_id"),
+                     F.lit("]}").alias("value")),
+    ]
+    order = ["campaign_id", "_section", "renter_id"]
+    (
+        ids.unionByName(edges[0]).unionByName(edges[1])
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select("campaign_id", "value")
+        .write.partitionBy("campaign_id")
+        .mode("errorifexists")
+        .text(path)
+    )
+
+
 def legacy_ledger_gaps(legacy_pairs: DataFrame, cutoff, delivery_log: DataFrame) -> DataFrame:
     """Audit the legacy ledger against the delivery log, per campaign.
 

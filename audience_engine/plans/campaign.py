@@ -138,6 +138,14 @@ def export_sent_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.export_ledger(known_sends(_tables(spark, tables_dir)))
 
 
+def write_sent_ledger_documents(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> str:
+    """Write the sent ledger as one JSON ledger document per campaign, in ordered
+    text parts under ``out_path/campaign_id=<id>/``; returns the folder."""
+    path = out_path or new_work_dir(spark, "sent_ledger_documents")
+    ledger.write_ledger_documents(known_sends(_tables(spark, tables_dir)), path)
+    return path
+
+
 def record_run_report(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Add per-run outcome counts to the run history; existing keys are kept."""
     t = _tables(spark, tables_dir)

@@ -69,3 +69,30 @@ def test_export_then_import_round_trip(spark):
     exported = ledger.export_ledger(ledger_df).select("document").collect()
     back, quarantine = import_ledger(docs(spark, [r["document"] for r in exported]))
     assert pairs(back) == pairs(ledger_df) and quarantine.count() == 0
+
+
+def read_documents(root):
+    """Each campaign folder's part files joined in name order, parsed."""
+    import os
+    found = {}
+    for folder in sorted(os.listdir(root)):
+        if not folder.startswith("campaign_id="):
+            continue
+        parts = sorted(f for f in os.listdir(os.path.join(root, folder)) if f.startswith("part-"))
+        text = "".join(open(os.path.join(root, folder, f), encoding="utf-8").read() for f in parts)
+        found.update(json.loads(text))
+    return found
+
+
+def test_written_documents_round_trip(spark, scratch):
+    # Made-up ids for the test: quotes, backslashes, non-ASCII text, repeats and NULLs.
+    odd = ['say "hi"', "back\\slash", "ünï", "tab\there", "a", "a", None, "Z", "é", "😀"]
+    rows = [("hot", f"r{i:05d}") for i in range(3000)] + [("hot", x) for x in odd]
+    rows += [("cold", "only"), ('quote"campaign', "x"), ('quote"campaign', "x"), (None, "nobody")]
+    df = spark.createDataFrame(rows, PAIR_DDL).repartition(4)
+    out = f"{scratch}/docs"
+    ledger.write_ledger_documents(df, out, num_ranges=9)
+    expected = {r["campaign_id"]: list(r["renter_ids"]) for r in ledger.export_ledger(df).collect()
+                if r["campaign_id"] is not None}
+    assert read_documents(out) == expected
+    assert expected["hot"][:3] == ["Z", "a", "back\\slash"] and len(expected["hot"]) == 3008
