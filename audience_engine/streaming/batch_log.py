@@ -1,10 +1,13 @@
 """Provider request counters and 5xx windows over the batch log as a stream.
 
-Repeated log lines of a batch are dropped by a streaming ``dropDuplicates``
-on ``batch_id`` (its state keeps the ids seen, so a copy arriving in a later
-micro-batch is dropped too), and the distinct batches are appended to a
-file sink. The counters and windows aggregate that table, so a late batch is
-counted in its own window instead of being dropped behind a watermark.
+The stream appends the log's lines, projected to the columns the reports
+use, to a file sink; its checkpoint and the sink's metadata log store each
+line exactly once across restarts. It keeps no state: a repeated line of a
+batch may arrive any time later, so dropping repeats in the stream would need
+every batch id kept forever (or would drop late batches behind a watermark).
+The counters and windows aggregate the stored table and count each
+``batch_id`` once there, in the same shuffle as their grouping, so a late
+batch is counted in its own window.
 """
 
 from __future__ import annotations
@@ -20,11 +23,10 @@ BATCH_COLUMNS = ["batch_id", "campaign_id", "run_id", "batch_size", "status_code
                  "sent_at"]
 
 
-def start_distinct_batches(spark: SparkSession, source_path: str, table_path: str, checkpoint: str, *,
+def start_batch_log(spark: SparkSession, source_path: str, table_path: str, checkpoint: str, *,
                            available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     lines = file_stream(spark, source_path, TABLE_DDL["send_batches"], max_files_per_trigger)
-    distinct = lines.select(*BATCH_COLUMNS).dropDuplicates(["batch_id"])
-    writer = distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = lines.select(*BATCH_COLUMNS).writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(table_path)
 
@@ -35,14 +37,14 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
 
 def request_metrics_available(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    run_available([start_distinct_batches(spark, source_path, table_path, checkpoint,
-                                          max_files_per_trigger=max_files_per_trigger)])
+    run_available([start_batch_log(spark, source_path, table_path, checkpoint,
+                                   max_files_per_trigger=max_files_per_trigger)])
     return dm.request_metrics(read_batches(spark, table_path))
 
 
 def error_rate_available(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
                          window: str = "10 minutes", limit: float = 0.05,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    run_available([start_distinct_batches(spark, source_path, table_path, checkpoint,
-                                          max_files_per_trigger=max_files_per_trigger)])
-    return dm.error_rate_from_batches(read_batches(spark, table_path), window, limit)
+    run_available([start_batch_log(spark, source_path, table_path, checkpoint,
+                                   max_files_per_trigger=max_files_per_trigger)])
+    return dm.error_rate_windows(read_batches(spark, table_path), window, limit)

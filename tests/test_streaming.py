@@ -36,7 +36,7 @@ def test_score_stream_restart_matches_batch(spark, sf_dir, scratch):
     assert spark_rows(result) == spark_rows(score_stats.score_freshness_by_day(table))
 
 
-def test_batch_log_stream_drops_copies_across_micro_batches(spark, sf_dir, scratch):
+def test_batch_log_stream_counts_copies_across_micro_batches_once(spark, sf_dir, scratch):
     table = read_table(spark, sf_dir, "send_batches")
     source = scratch + "/in"
     os.makedirs(source)
@@ -45,8 +45,11 @@ def test_batch_log_stream_drops_copies_across_micro_batches(spark, sf_dir, scrat
     got = batch_log.request_metrics_available(spark, source, scratch + "/batches", scratch + "/ckpt",
                                               max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(dm.request_metrics(table))
-    windows = dm.error_rate_from_batches(batch_log.read_batches(spark, scratch + "/batches"))
+    windows = batch_log.error_rate_available(spark, source, scratch + "/batches", scratch + "/ckpt")
     assert spark_rows(windows) == spark_rows(dm.error_rate_windows(table))
+    land(table.limit(7), source, 2)
+    again = batch_log.request_metrics_available(spark, source, scratch + "/batches", scratch + "/ckpt")
+    assert spark_rows(again) == spark_rows(dm.request_metrics(table))
 
 
 def test_activity_stream_restart_neither_loses_nor_doubles(spark, sf_dir, scratch):
