@@ -157,22 +157,23 @@ def segment_audiences(
         day = score_tables[table].select(*SCORE_COLUMNS).where(
             on_day("scored_at", run_date) & F.col("renter_id").isNotNull()
         )
-        tagged = []
-        pinned = [r for r in scored if r["table"] == table and r["model_version_pin"] is not None]
-        anyver = [r for r in scored if r["table"] == table and r["model_version_pin"] is None]
-        if pinned:
-            pins = audience.sparkSession.createDataFrame(
-                [(r["segment_id"], r["campaign_id"], float(r["threshold"]), r["model_version_pin"])
-                 for r in pinned],
-                "segment_id STRING, campaign_id STRING, threshold DOUBLE, _pin STRING",
-            )
-            tagged.append(day.join(F.broadcast(pins), day["model_version"] == pins["_pin"]).drop("_pin"))
-        if anyver:
-            tagged.append(day.select("*", F.explode(_literal_segments(anyver)).alias("_seg")).select(
-                *SCORE_COLUMNS, "_seg.segment_id", "_seg.campaign_id", "_seg.threshold"))
-        cands = tagged[0]
-        for extra in tagged[1:]:
-            cands = cands.unionByName(extra)
+        mine = [r for r in scored if r["table"] == table]
+        specs_df = audience.sparkSession.createDataFrame(
+            [(r["segment_id"], r["campaign_id"], float(r["threshold"]), r["model_version_pin"] is not None,
+              r["model_version_pin"]) for r in mine],
+            "segment_id STRING, campaign_id STRING, threshold DOUBLE, _pinned BOOLEAN, _pin STRING",
+        )
+        # One scan serves pinned and unpinned segments: each score row carries a
+        # pinned key (its model version) and an any-version key (NULL pin).
+        keys = []
+        if any(r["model_version_pin"] is not None for r in mine):
+            keys.append(F.struct(F.lit(True).alias("_pinned"), F.col("model_version").alias("_pin")))
+        if any(r["model_version_pin"] is None for r in mine):
+            keys.append(F.struct(F.lit(False).alias("_pinned"), F.lit(None).cast("string").alias("_pin")))
+        keyed = day.select("*", F.explode(F.array(*keys)).alias("_k")).select(*SCORE_COLUMNS, "_k._pinned", "_k._pin")
+        matched = keyed.join(F.broadcast(specs_df), (keyed["_pinned"] == specs_df["_pinned"])
+                             & keyed["_pin"].eqNullSafe(specs_df["_pin"]))
+        cands = matched.select(*[keyed[c] for c in SCORE_COLUMNS], "segment_id", "campaign_id", "threshold")
         latest = latest_per_key(cands, ["segment_id", "renter_id"])
         joined = audience.join(latest.select("renter_id", "segment_id", "campaign_id", "threshold", P,
                                              "model_version"), "renter_id")
@@ -218,18 +219,20 @@ def segment_overlap(audiences: DataFrame) -> DataFrame:
     """Per sending segment: its rows, distinct renters, and renters who are
     also in another segment's audience that day (contacted more than once).
 
-    Each renter's segment count comes from one aggregation over distinct
-    ``(segment_id, renter_id)``; no pairs of segments are formed. Columns:
+    The audiences are aggregated once per ``(segment, campaign, renter)``,
+    and both the row counts and each renter's segment count come from that;
+    no pairs of segments are formed. Columns:
     ``segment_id, campaign_id, audience_rows, renters, shared_renters,
     shared_share``.
     """
-    members = audiences.where(F.col("renter_id").isNotNull()).select("segment_id", "renter_id").distinct()
+    per = audiences.groupBy("segment_id", "campaign_id", "renter_id").agg(F.count(F.lit(1)).alias("_rows"))
+    members = per.where(F.col("renter_id").isNotNull()).select("segment_id", "renter_id").distinct()
     reach = members.groupBy("renter_id").agg(F.count(F.lit(1)).alias("_segments"))
     shared = members.join(reach, "renter_id").groupBy("segment_id").agg(
         F.count(F.lit(1)).alias("renters"),
         F.count_if(F.col("_segments") > 1).cast("bigint").alias("shared_renters"),
     )
-    rows = audiences.groupBy("segment_id", "campaign_id").agg(F.count(F.lit(1)).alias("audience_rows"))
+    rows = per.groupBy("segment_id", "campaign_id").agg(F.sum("_rows").alias("audience_rows"))
     out = rows.join(shared, "segment_id", "left").select(
         "segment_id", "campaign_id", "audience_rows",
         F.coalesce("renters", F.lit(0)).cast("bigint").alias("renters"),
