@@ -32,11 +32,12 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 
-#: A block is packed when it holds this many rests or tokens.
-BLOCK_RESTS = 5000
+#: A block is packed when it holds this many rests or tokens. Differencing takes time in
+#: proportion to the square of a block, and larger blocks hardly save padding.
+BLOCK_RESTS = 1000
 BLOCK_TOKENS = 4_000_000
 #: One rest in so many is cut into short pieces that even out the windows.
-FILLER_EVERY = 3
+FILLER_EVERY = 2
 FILLER_TOKENS = 256
 
 #: A word with punctuation that the tokenizer always separates from the letters before it.
