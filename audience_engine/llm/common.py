@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.functions.executor import ship_by_value
 from audience_engine.sources.workspace import new_work_dir
 
 #: One document in this many is kept out of training, chosen by its id.
@@ -34,3 +37,36 @@ def held_out(doc_id: Column) -> Column:
 
 def learnable(doc_id: Column) -> Column:
     return doc_id.isNotNull() & ~held_out(doc_id)
+
+
+#: Size of the filter that ``only_possible`` sends to every task (4 MB), whatever the data.
+FILTER_BITS = 1 << 25
+BITMAP_BITS = 32_768
+
+
+def only_possible(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``wanted``.
+
+    A join with ``wanted`` then shuffles little more than it returns. The hashes of the
+    wanted keys are marked in a filter of fixed size: no row that joins is lost, and with
+    very many keys fewer of the others are left out.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    marked = np.zeros(FILTER_BITS // 8, np.uint8)
+    width = BITMAP_BITS // 8
+    bitmaps = wanted.groupBy(F.floor(place / BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(place % BITMAP_BITS).alias("bits")
+    )
+    for row in bitmaps.collect():
+        marked[row["part"] * width : (row["part"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
+    sent = rows.sparkSession.sparkContext.broadcast(marked)
+
+    @F.arrow_udf("boolean")
+    def possible(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return rows.where(possible(place))
+
+
+ship_by_value(__name__)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import read_table, stored
+from audience_engine.llm.common import only_possible, read_table, stored
 from audience_engine.llm.graphs import components
 
 WORDS = 5
@@ -30,6 +30,8 @@ LEAST_PERCENT = 80
 
 #: The longest extension of a prefix, in shared shingles asked for.
 MOST_MATCHES = 4
+#: Shared shingles asked for beyond that where the prefixes allow it.
+MORE_MATCHES = 4
 #: Shingles that are counted together for signs of being frequent.
 COUNTED_AT_ONCE = 2_000_000
 #: The most frequent shingles whose counts are sent to every task. The others count as rare,
@@ -230,33 +232,39 @@ def _shared(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(a: str, b: str, matches: Column) -> Column:
-    """Whether two sets can be similar enough, by their sizes and a shared shingle's places."""
-    size_a, size_b = F.col(f"{a}.size").cast("long"), F.col(f"{b}.size").cast("long")
-    left = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place")) + matches - 1
-    return (
-        (100 * F.least(size_a, size_b) >= LEAST_PERCENT * F.greatest(size_a, size_b))
-        & ((100 + LEAST_PERCENT) * left >= LEAST_PERCENT * (size_a + size_b))
-    )
+def _sizes_fit() -> Column:
+    return 100 * F.least("a.size", "b.size") >= LEAST_PERCENT * F.greatest("a.size", "b.size")
+
+
+def _needed() -> Column:
+    """How many shingles two sets must share to be similar."""
+    return F.ceil((F.col("a.size") + F.col("b.size")) * LEAST_PERCENT / (100 + LEAST_PERCENT))
 
 
 def _centre_pairs(shared: DataFrame) -> DataFrame:
-    """Each set with the centre of each of its prefix shingles: the set with the fewest rarer ones."""
+    """Each set with the centres of its prefix shingles: the sets with the fewest rarer ones.
+
+    Pairs whose first shared shingle comes too late in either set are left out; if they are
+    similar, they meet again among the crossing pairs.
+    """
+    order = F.struct((F.col("place") / F.col("size")).alias("share"), "signature", "size", "place")
     centres = stored(
-        shared.groupBy("shingle").agg(
-            F.min(F.struct((F.col("place") / F.col("size")).alias("share"), "signature", "size", "place")).alias("c")
-        ).select("shingle", "c.signature", "c.size", "c.place"),
-        "shingle-centres",
+        shared.groupBy("shingle").agg(F.min(order).alias("c")).select("shingle", "c.*"), "shingle-centres"
     )
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     return (
         shared.alias("a").join(centres.alias("b"), "shingle")
-        .where((F.col("a.signature") != F.col("b.signature")) & _may_link("a", "b", F.lit(1)))
+        .where((F.col("a.signature") != F.col("b.signature")) & _sizes_fit() & (rest >= _needed()))
         .select(F.col("a.signature").alias("a"), F.col("b.signature").alias("b")).distinct()
     )
 
 
 def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidates from different components that share as many prefix shingles as they must."""
+    """All candidates from different components.
+
+    A pair must share m shingles before its last places, for any m that both prefixes are
+    long enough for. Asking for a few more than the prefixes do leaves few false pairs.
+    """
     grouped = stored(
         shared.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
         .withColumn("component", F.coalesce("component", "signature")),
@@ -268,12 +276,18 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
         "mixed-shingles",
     )
     rows = stored(grouped.join(mixed, "shingle"), "crossing-prefixes")
-    matches = F.least("a.matches", "b.matches")
+    long_enough = lambda side: (
+        _needed() - F.ceil(F.col(f"{side}.size") * LEAST_PERCENT / 100) + F.col(f"{side}.matches")
+    )
+    matches = F.least(
+        F.least("a.matches", "b.matches") + MORE_MATCHES, long_enough("a"), long_enough("b")
+    )
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     return (
         rows.alias("a").join(rows.alias("b"), "shingle")
         .where(
             (F.col("a.signature") < F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
-            & _may_link("a", "b", matches)
+            & _sizes_fit() & (rest + matches > _needed())
         )
         .groupBy(F.col("a.signature").alias("a"), F.col("b.signature").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(matches).alias("least"))
@@ -292,7 +306,8 @@ def _sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
         for texts in batches:
             yield pa.array([shingles(t.as_py()).tobytes() for t in texts], pa.binary())
 
-    return docs.select("doc_id", "text").join(ids, "doc_id").select("signature", hashes(F.col("text")).alias("hashes"))
+    texts = only_possible(docs.select("doc_id", "text"), ids, "doc_id")
+    return texts.join(ids, "doc_id").select("signature", hashes(F.col("text")).alias("hashes"))
 
 
 @F.arrow_udf("boolean")
