@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
 from audience_engine.llm.common import only_possible, read_table, stored
@@ -310,7 +311,7 @@ def _sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.join(ids, "doc_id").select("signature", hashes(F.col("text")).alias("hashes"))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left, right, strict=True):

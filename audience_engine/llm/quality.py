@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
 from audience_engine.llm.common import read_table, stored
@@ -85,7 +86,7 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, symbols, again, repeated_words(words)
 
 
-@F.arrow_udf(", ".join(f"{c} long" for c in COUNTS))
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def counts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         rows = np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
@@ -156,7 +157,7 @@ def _block_sums(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([[*keys, *sums]], columns=["pool_lang", "pool_source", "own", *SUMS])
 
 
-@F.pandas_udf("centre array<double>, inverse array<double>")
+@F.pandas_udf(T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("centre", "inverse")]))
 def _shape(*sums: pd.Series) -> pd.DataFrame:
     """Centre and inverse covariance of each pool from its summed moments."""
     out = []
