@@ -101,7 +101,10 @@ def call_with_policy(send: Callable, campaign_id: str, recipients: list[dict], k
     if not ok and error_type is None:
         error_type, error = "HTTPError", f"provider returned {status}"
     if body is not None and not isinstance(body, str):
-        body = json.dumps(body, sort_keys=True, default=str)
+        try:
+            body = json.dumps(body, sort_keys=True, default=str)
+        except (TypeError, ValueError):  # the batch was sent, so its log row must be written
+            body = str(body)
     return {
         "ok": ok,
         "status_code": status,

@@ -5,13 +5,10 @@ table ``dataset.table``, an optional model-version pin, a threshold, a
 freshness SLA in hours and a policy for missing scores (``wait``, ``skip``,
 ``fallback_unscored``).
 
-The registry is configuration, not data: after validation its usable rows
-(at most ``MAX_SEGMENTS``) are read on the Spark driver only to build
-literals. Each score table is scanned once for all its segments: pinned
-segments join the scores on the version, unpinned ones are attached to every
-score row from a literal array, and the latest score is then picked per
-``(segment_id, renter_id)``. Unscored segments attach to the shared audience
-the same way. One segment's outcome never changes another's.
+The registry stays a table of any length. The latest score is picked once per
+renter and pin, and the segments that use the pin are attached afterwards, with
+renters spread over salts because many segments share a pin. One segment's
+outcome never changes another's.
 """
 
 from __future__ import annotations
@@ -32,7 +29,8 @@ SCORED_TEMPLATE = "sql/audience_scored.sql"
 UNSCORED_TEMPLATE = "sql/audience_unscored.sql"
 REQUIRED = ["id", "campaign_id", "sql_template", "model_table", "threshold", "freshness_sla",
             "on_model_missing"]
-MAX_SEGMENTS = 1000
+#: Tasks over which the renters that meet one segment key are spread.
+SALTS = 32
 SEGMENT_AUDIENCE_COLUMNS = ["segment_id", "campaign_id"] + AUDIENCE_COLUMNS + [P, "model_version"]
 
 
@@ -117,12 +115,20 @@ def resolve_segments(
     )
 
 
-def _literal_segments(rows) -> F.Column:
-    return F.array(*[
-        F.struct(F.lit(r["segment_id"]).alias("segment_id"), F.lit(r["campaign_id"]).alias("campaign_id"),
-                 F.lit(float(r["threshold"])).alias("threshold"))
-        for r in rows
-    ])
+def _salted(rows: DataFrame, segments: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with every segment of equal ``on`` columns (NULL equals NULL).
+
+    Many segments share one key, so each is copied to ``SALTS`` and a renter's
+    rows meet them under one salt: no task gets all rows of a key.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    left = rows.withColumn("_salt", F.pmod(F.xxhash64("renter_id"), F.lit(SALTS)))
+    right = segments.select("*", salts)
+    same = left["_salt"] == right["_salt"]
+    for c in on:
+        same &= left[c].eqNullSafe(right[c])
+    return left.join(right, same).select(*[left[c] for c in rows.columns],
+                                         *[right[c] for c in segments.columns if c not in on])
 
 
 def segment_audiences(
@@ -135,59 +141,32 @@ def segment_audiences(
 
     Scored segments get the audience rows whose latest same-day score (under
     the segment's pin) meets the segment's threshold; unscored and fallback
-    segments get all audience rows with NULL score and version.
+    segments get all audience rows with NULL score and version. The latest
+    score is picked once per renter and pin, before segments are attached, so
+    the shuffle does not grow with the number of segments.
     """
-    specs = resolved.where(F.col("action").isin("send", "fallback_unscored")).limit(MAX_SEGMENTS + 1).collect()
-    if len(specs) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} sending segments")
-    unscored = [r for r in specs if r["action"] == "fallback_unscored" or r["sql_template"] == UNSCORED_TEMPLATE]
-    scored = [r for r in specs if r not in unscored]
-    parts: list[DataFrame] = []
-    if unscored:
-        parts.append(
-            audience.select("*", F.explode(_literal_segments(unscored)).alias("_seg")).select(
-                F.col("_seg.segment_id").alias("segment_id"),
-                F.col("_seg.campaign_id").alias("campaign_id"),
-                *AUDIENCE_COLUMNS,
-                F.lit(None).cast("double").alias(P),
-                F.lit(None).cast("string").alias("model_version"),
-            )
-        )
-    for table in sorted({r["table"] for r in scored}):
-        day = score_tables[table].select(*SCORE_COLUMNS).where(
-            on_day("scored_at", run_date) & F.col("renter_id").isNotNull()
-        )
-        mine = [r for r in scored if r["table"] == table]
-        specs_df = audience.sparkSession.createDataFrame(
-            [(r["segment_id"], r["campaign_id"], float(r["threshold"]), r["model_version_pin"] is not None,
-              r["model_version_pin"]) for r in mine],
-            "segment_id STRING, campaign_id STRING, threshold DOUBLE, _pinned BOOLEAN, _pin STRING",
-        )
-        # One scan serves pinned and unpinned segments: each score row carries a
-        # pinned key (its model version) and an any-version key (NULL pin).
-        keys = []
-        if any(r["model_version_pin"] is not None for r in mine):
-            keys.append(F.struct(F.lit(True).alias("_pinned"), F.col("model_version").alias("_pin")))
-        if any(r["model_version_pin"] is None for r in mine):
-            keys.append(F.struct(F.lit(False).alias("_pinned"), F.lit(None).cast("string").alias("_pin")))
-        keyed = day.select("*", F.explode(F.array(*keys)).alias("_k")).select(*SCORE_COLUMNS, "_k._pinned", "_k._pin")
-        matched = keyed.join(F.broadcast(specs_df), (keyed["_pinned"] == specs_df["_pinned"])
-                             & keyed["_pin"].eqNullSafe(specs_df["_pin"]))
-        cands = matched.select(*[keyed[c] for c in SCORE_COLUMNS], "segment_id", "campaign_id", "threshold")
-        latest = latest_per_key(cands, ["segment_id", "renter_id"])
-        joined = audience.join(latest.select("renter_id", "segment_id", "campaign_id", "threshold", P,
-                                             "model_version"), "renter_id")
-        parts.append(
-            joined.where(usable_score(P) & (F.col(P) >= F.col("threshold"))).select(*SEGMENT_AUDIENCE_COLUMNS)
-        )
-    if not parts:
-        spark = audience.sparkSession
-        return spark.createDataFrame([], audience.select(
-            F.lit("").alias("segment_id"), F.lit("").alias("campaign_id"), *AUDIENCE_COLUMNS,
-            F.lit(0.0).alias(P), F.lit("").alias("model_version")).schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    sending = resolved.where(F.col("action").isin("send", "fallback_unscored"))
+    without_score = (F.col("action") == "fallback_unscored") | (F.col("sql_template") == UNSCORED_TEMPLATE)
+    unscored = sending.where(without_score).select("segment_id", "campaign_id")
+    out = _salted(audience, unscored, []).select(
+        "segment_id", "campaign_id", *AUDIENCE_COLUMNS, F.lit(None).cast("double").alias(P),
+        F.lit(None).cast("string").alias("model_version"),
+    )
+    scored = sending.where(~without_score).select(
+        "segment_id", "campaign_id", "table", F.col("threshold").cast("double").alias("threshold"),
+        F.col("model_version_pin").isNotNull().alias("_pinned"), F.col("model_version_pin").alias("_pin"),
+    )
+    # Each score row counts under its own version and under any version.
+    keys = F.array(F.struct(F.lit(True).alias("_pinned"), F.col("model_version").alias("_pin")),
+                   F.struct(F.lit(False).alias("_pinned"), F.lit(None).cast("string").alias("_pin")))
+    for table, scores in sorted(score_tables.items()):
+        day = scores.where(on_day("scored_at", run_date) & F.col("renter_id").isNotNull())
+        keyed = day.select(*SCORE_COLUMNS, F.explode(keys).alias("_k")).select(*SCORE_COLUMNS, "_k.*")
+        latest = latest_per_key(keyed, ["renter_id", "_pinned", "_pin"]).where(usable_score(P))
+        rows = audience.join(latest.select("renter_id", P, "model_version", "_pinned", "_pin"), "renter_id")
+        mine = scored.where(F.col("table") == F.lit(table)).drop("table")
+        met = _salted(rows, mine, ["_pinned", "_pin"]).where(F.col(P) >= F.col("threshold"))
+        out = out.unionByName(met.select(*SEGMENT_AUDIENCE_COLUMNS))
     return out
 
 

@@ -71,8 +71,20 @@ def send_batch_payloads(spark: SparkSession, tables_dir: str, campaign_id: str =
     return planning.batch_payloads(plan, campaign_id)
 
 
-def _seeded_paths(spark: SparkSession, t: Tables, job: str) -> runs.CampaignPaths:
-    paths = runs.CampaignPaths(new_work_dir(spark, job))
+def _seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable,
+                  state_dir: str | None) -> runs.CampaignPaths:
+    """Where a sending job keeps its ledger and log.
+
+    A real client needs a lasting ``state_dir``, or the next call would contact
+    the same people again. A dry run contacts nobody, so it gets a folder of its
+    own and may not mark people as sent in a lasting one.
+    """
+    dry = send_batch is delivery.dry_run_sender
+    if not dry and not state_dir:
+        raise ValueError("name a state_dir that later runs use too, or people are contacted again")
+    if dry and state_dir:
+        raise ValueError("a dry run contacts nobody and may not write to a state_dir")
+    paths = runs.CampaignPaths(state_dir or new_work_dir(spark, job))
     ledger.record_sent(spark, paths.ledger, known_sends(t))
     return paths
 
@@ -80,11 +92,11 @@ def _seeded_paths(spark: SparkSession, t: Tables, job: str) -> runs.CampaignPath
 def deliver_batches(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW_CAMPAIGN,
                     run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
                     batch_size: int = 100, send_batch: Callable = delivery.dry_run_sender,
-                    concurrency: int = 1) -> DataFrame:
+                    concurrency: int = 1, state_dir: str | None = None) -> DataFrame:
     """Send the planned batches from the executors and return the run's log:
     one row per recipient, sent, failed or skipped."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "deliver_batches")
+    paths = _seeded_paths(spark, t, "deliver_batches", send_batch, state_dir)
     summary = runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                                  send_batch, paths, batch_size=batch_size, concurrency=concurrency)
     return delivery.read_log(spark, paths.run_log(summary.first()["run_id"]))
@@ -92,10 +104,11 @@ def deliver_batches(spark: SparkSession, tables_dir: str, campaign_id: str = SHA
 
 def send_campaign(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,
                   run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
-                  batch_size: int = 100, send_batch: Callable = delivery.dry_run_sender) -> DataFrame:
+                  batch_size: int = 100, send_batch: Callable = delivery.dry_run_sender,
+                  state_dir: str | None = None) -> DataFrame:
     """Plan, deliver, record the ledger and summarise one campaign's sends."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "send_campaign")
+    paths = _seeded_paths(spark, t, "send_campaign", send_batch, state_dir)
     return runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                               send_batch, paths, batch_size=batch_size)
 
@@ -103,10 +116,10 @@ def send_campaign(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAU
 def daily_reactivation_run(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,
                            run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
                            send_batch: Callable = delivery.dry_run_sender,
-                           on_stop: str = "report") -> DataFrame:
+                           on_stop: str = "report", state_dir: str | None = None) -> DataFrame:
     """The whole daily run for one campaign; returns its status row."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "daily_reactivation_run")
+    paths = _seeded_paths(spark, t, "daily_reactivation_run", send_batch, state_dir)
     return runs.daily_run(
         spark, campaign_id=campaign_id, run_date=run_date, scores=t.renter_send_scores,
         build_audience=lambda: _scored(t, run_date, threshold, "sms"), history=t.campaign_runs,

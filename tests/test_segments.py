@@ -62,3 +62,45 @@ def test_actions(spark):
     actions = {r["segment_id"]: (r["fresh"], r["action"]) for r in out}
     assert actions == {"s1": (True, "send"), "s2": (False, "fail"), "s3": (False, "wait"), "s4": (False, "skip"),
                        "s5": (False, "fallback_unscored"), "s6": (False, "skip"), "s7": (False, "send")}
+
+
+def audience_of(spark, ids):
+    from audience_engine.operators.audience import AUDIENCE_COLUMNS
+
+    kinds = {"last_login": "timestamp", "search_count": "bigint", "days_since_login": "int"}
+    rows = spark.createDataFrame([(i,) for i in ids], "renter_id STRING")
+    return rows.selectExpr(*[
+        c if c == "renter_id" else f"CAST(NULL AS {kinds.get(c, 'string')}) AS {c}" for c in AUDIENCE_COLUMNS
+    ])
+
+
+def scores_of(spark, rows):
+    at = dt.datetime(2025, 6, 30, 3)
+    return spark.createDataFrame(
+        [(r, p, v, at + dt.timedelta(minutes=m)) for r, p, v, m in rows],
+        "renter_id STRING, predicted_conversion_probability DOUBLE, model_version STRING, scored_at TIMESTAMP",
+    )
+
+
+def test_audiences_by_pin_threshold_and_policy(spark):
+    # r1: high under v1, then low under v2. r2: exactly the threshold. r3: no score.
+    scores = scores_of(spark, [("r1", 0.9, "v1", 0), ("r1", 0.1, "v2", 5), ("r2", 0.3, "v2", 0)])
+    rows = [good(1), good(2, model_version_pin="v1"), good(3, sql_template=UNSCORED),
+            good(4, model_version_pin="v9", on_model_missing="fallback_unscored"),
+            good(5, model_version_pin="v9", on_model_missing="skip")]
+    tables = {"renter_send_scores": scores}
+    resolved = seg.resolve_segments(registry(spark, rows), tables, D)
+    out = seg.segment_audiences(resolved, audience_of(spark, ["r1", "r2", "r3"]), tables, D).collect()
+    assert sorted((r.segment_id, r.renter_id, r.predicted_conversion_probability) for r in out if r.segment_id < "s3") == [
+        ("s1", "r2", 0.3), ("s2", "r1", 0.9)]
+    everyone = {(s, r) for s in ("s3", "s4") for r in ("r1", "r2", "r3")}
+    rest = [r for r in out if r.segment_id >= "s3"]
+    assert {(r.segment_id, r.renter_id) for r in rest} == everyone and len(rest) == 6
+    assert all(r.predicted_conversion_probability is None for r in rest)
+
+
+def test_any_number_of_segments_is_served(spark):
+    tables = {"renter_send_scores": scores_of(spark, [("r1", 0.9, "v1", 0)])}
+    resolved = seg.resolve_segments(registry(spark, [good(i) for i in range(1500)]), tables, D)
+    out = seg.segment_audiences(resolved, audience_of(spark, ["r1", "r2"]), tables, D)
+    assert out.select("segment_id").distinct().count() == out.count() == 1500
