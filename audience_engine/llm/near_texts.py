@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,6 @@ LEAST_PERCENT = 80
 
 #: The longest extension of a prefix, in shared shingles asked for.
 MOST_MATCHES = 4
-#: Shared shingles asked for beyond that where the prefixes allow it.
-MORE_MATCHES = 4
 #: Shingles that are counted together for signs of being frequent.
 COUNTED_AT_ONCE = 2_000_000
 #: The most frequent shingles whose counts are sent to every task. The others count as rare,
@@ -263,8 +262,8 @@ def _centre_pairs(shared: DataFrame) -> DataFrame:
 def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """All candidates from different components.
 
-    A pair must share m shingles before its last places, for any m that both prefixes are
-    long enough for. Asking for a few more than the prefixes do leaves few false pairs.
+    A similar pair shares as many shingles as the shorter prefix asks for, all of them
+    before the places where too little of either set is left.
     """
     grouped = stored(
         shared.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
@@ -277,12 +276,7 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
         "mixed-shingles",
     )
     rows = stored(grouped.join(mixed, "shingle"), "crossing-prefixes")
-    long_enough = lambda side: (
-        _needed() - F.ceil(F.col(f"{side}.size") * LEAST_PERCENT / 100) + F.col(f"{side}.matches")
-    )
-    matches = F.least(
-        F.least("a.matches", "b.matches") + MORE_MATCHES, long_enough("a"), long_enough("b")
-    )
+    matches = F.least("a.matches", "b.matches")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     return (
         rows.alias("a").join(rows.alias("b"), "shingle")
@@ -297,25 +291,27 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets that occur in ``pairs``, each read from one of its documents."""
+    """The texts of the sets in ``pairs``, one for each. Compressed texts are a third of their hashes."""
     wanted = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
     one = described.where(F.col("n_shingles") > 0).groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
     ids = stored(one.join(wanted, "signature").select("doc_id", "signature"), "compared-documents")
 
     @F.arrow_udf("binary")
-    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([shingles(t.as_py()).tobytes() for t in texts], pa.binary())
+            packed = [zstandard.compress(t.as_py().encode("utf-8", "surrogatepass")) for t in texts]
+            yield pa.array(packed, pa.binary())
 
     texts = only_possible(docs.select("doc_id", "text"), ids, "doc_id")
-    return texts.join(ids, "doc_id").select("signature", hashes(F.col("text")).alias("hashes"))
+    return texts.join(ids, "doc_id").select("signature", compressed(F.col("text")).alias("text"))
 
 
 @F.arrow_udf(T.BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    unpack = lambda packed: shingles(zstandard.decompress(packed.as_py()).decode("utf-8", "surrogatepass"))
     out = []
     for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+        a, b = unpack(a), unpack(b)
         both = np.concatenate([a, b])
         both.sort(kind="stable")
         common = int((both[1:] == both[:-1]).sum())
@@ -326,9 +322,9 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar enough, by their whole sets."""
     sets = stored(_sets(docs, described, pairs), "compared-sets")
-    with_b = pairs.join(sets.select(F.col("signature").alias("b"), F.col("hashes").alias("hashes_b")), "b")
-    both = with_b.join(sets.select(F.col("signature").alias("a"), F.col("hashes").alias("hashes_a")), "a")
-    return stored(both.where(_similar(F.col("hashes_a"), F.col("hashes_b"))).select("a", "b"), "similar-texts")
+    with_b = pairs.join(sets.select(F.col("signature").alias("b"), F.col("text").alias("text_b")), "b")
+    both = with_b.join(sets.select(F.col("signature").alias("a"), F.col("text").alias("text_a")), "a")
+    return stored(both.where(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"), "similar-texts")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
