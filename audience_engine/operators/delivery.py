@@ -12,12 +12,11 @@ on the executors under this policy:
 * other statuses and exceptions are not retried; they fail that batch and
   delivery goes on with the next one.
 
-Each call of the Python map would repeat its sends, so a wave of batches is
-sent inside exactly one write of its log rows, and callers read the written
-log instead of recomputing it. Speculative execution must be off. A task
-retried after losing an executor can still resend its batches; the
-idempotency key (a hash of the campaign and the batch's ids) lets a provider
-drop such repeats.
+Each batch's outcome is recorded in a file on shared storage before the next batch is
+sent. A retried task skips the recorded batches, and a later run counts them too, so a
+crash repeats at most the call that each sending task had open. The idempotency key (a
+hash of the campaign and the batch's ids) lets a provider drop such a repeat. The delivery
+log and the batch log are written from these records. Speculative execution must be off.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +44,15 @@ LOG_COLUMNS = [
     "campaign_id", "run_date", "run_id", "batch_id", "renter_id", "outcome", "status_code",
     "attempts", "elapsed_ms", "error_type", "error", "response_body", "sent_at",
 ]
+BATCH_LOG_DDL = TABLE_DDL["send_batches"]
+
+#: One recorded batch. ``sent_at`` is in microseconds since 1970.
+RECORD_DDL = (
+    "campaign_id STRING, run_date DATE, run_id STRING, batch_id BIGINT, batch_index INT, recipients ARRAY<STRING>, "
+    "ok BOOLEAN, status_code INT, attempts INT, elapsed_ms DOUBLE, error_type STRING, error STRING, "
+    "response_body STRING, sent_at BIGINT"
+)
+FINISHED = "_finished"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,39 +122,67 @@ def call_with_policy(send: Callable, campaign_id: str, recipients: list[dict], k
         "error_type": None if ok else error_type,
         "error": None if ok else error,
         "response_body": body,
-        "sent_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
+        "sent_at": time.time_ns() // 1000,
     }
 
 
-def make_batch_sender(send_batch: Callable, campaign_id: str, run_id: str, run_date: dt.date,
-                      policy: RetryPolicy, sleep: Callable[[float], None] | None = None,
-                      seed: int | None = None):
-    """The function given to ``mapInPandas``: payload batches in, log rows out."""
-    columns = LOG_COLUMNS
+def batch_number(run_id: str, attempt: str, batch_index: int) -> int:
+    """A batch id that no other batch of any run has."""
+    digest = hashlib.sha256("\x00".join([run_id, attempt, str(batch_index)]).encode()).digest()
+    return int.from_bytes(digest[:8], "big") >> 1
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its storage, as the executors need it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
+
+
+def open_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, and the path in it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def write_whole(storage: fs.FileSystem, path: str, data: bytes) -> None:
+    """Write a file that readers see whole or not at all. Names with a dot in front are ignored."""
+    folder, name = path.rsplit("/", 1)
+    with storage.open_output_stream(f"{folder}/.{name}.part") as out:
+        out.write(data)
+    storage.move(f"{folder}/.{name}.part", path)
+
+
+def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_id: str, run_date: dt.date,
+                      policy: RetryPolicy, seconds_between_calls: float = 0.0,
+                      sleep: Callable[[float], None] | None = None, seed: int | None = None):
+    """The function given to ``mapInPandas``: sends batches, records each in the folder
+    ``records``, and returns their numbers."""
 
     def send_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rng = random.Random(seed)
         wait = sleep or time.sleep
+        storage, folder = open_storage(records)
+        next_call = time.monotonic()
         for frame in frames:
-            rows = []
-            for batch_id, recipients in zip(frame["batch_id"], frame["recipients"]):
+            for batch_index, recipients in zip(frame["batch_id"], frame["recipients"]):
+                path = f"{folder}/batch-{batch_index:010d}.json"
+                if storage.get_file_info(path).type != fs.FileType.NotFound:
+                    continue
                 people = [dict(r) for r in recipients]
                 ids = [p.get("renter_id") for p in people]
+                if (early := next_call - time.monotonic()) > 0:
+                    wait(early)
+                next_call = time.monotonic() + seconds_between_calls
                 key = idempotency_key(campaign_id, ids)
                 result = call_with_policy(send_batch, campaign_id, people, key, policy, wait, rng)
-                outcome = "sent" if result["ok"] else "failed"
-                for rid in ids:
-                    rows.append({
-                        "campaign_id": campaign_id, "run_date": run_date, "run_id": run_id,
-                        "batch_id": int(batch_id), "renter_id": rid, "outcome": outcome,
-                        **{k: result[k] for k in ("status_code", "attempts", "elapsed_ms",
-                                                  "error_type", "error", "response_body", "sent_at")},
-                    })
-            out = pd.DataFrame(rows, columns=columns)
-            out["status_code"] = out["status_code"].astype("Int32")
-            out["attempts"] = out["attempts"].astype("Int32")
-            out["batch_id"] = out["batch_id"].astype("Int64")
-            yield out
+                record = {
+                    "campaign_id": campaign_id, "run_date": run_date.isoformat(), "run_id": run_id,
+                    "batch_id": batch_number(run_id, folder, batch_index), "batch_index": int(batch_index),
+                    "recipients": ids, **result,
+                }
+                write_whole(storage, path, json.dumps(record).encode())
+            yield frame[["batch_id"]]
 
     return send_partition
 
@@ -155,24 +192,62 @@ def check_no_speculation(spark: SparkSession) -> None:
         raise RuntimeError("delivery needs spark.speculation=false: a speculative task would resend")
 
 
-def send_wave(payloads: DataFrame, send_batch: Callable, log_path: str, *, campaign_id: str,
-              run_id: str, run_date: dt.date, policy: RetryPolicy = RetryPolicy(),
-              concurrency: int = 1, sleep: Callable[[float], None] | None = None,
-              seed: int | None = None) -> None:
-    """Send ``payloads`` and append one log row per recipient to ``log_path``.
+def send_batches(payloads: DataFrame, send_batch: Callable, records: str, *, campaign_id: str,
+                 run_id: str, run_date: dt.date, policy: RetryPolicy = RetryPolicy(),
+                 concurrency: int = 4, calls_per_second: float = 50.0,
+                 sleep: Callable[[float], None] | None = None, seed: int | None = None) -> None:
+    """Send ``payloads`` and record every batch in the folder ``records``.
 
-    Batches are range-partitioned on ``batch_id`` over ``concurrency`` tasks
-    and sent in order within each; this single write is the only action that
-    runs the sender.
+    Batches are dealt in turn to ``concurrency`` tasks, each sending its own in order.
+    Together they start at most ``calls_per_second`` batches; retries wait longer.
     """
-    check_no_speculation(payloads.sparkSession)
-    fn = make_batch_sender(send_batch, campaign_id, run_id, run_date, policy, sleep, seed)
-    if concurrency <= 1:
-        spread = payloads.repartition(1)
-    else:
-        spread = payloads.repartitionByRange(concurrency, "batch_id")
-    ordered = spread.sortWithinPartitions("batch_id")
-    ordered.select("batch_id", "recipients").mapInPandas(fn, LOG_DDL).write.mode("append").parquet(log_path)
+    spark = payloads.sparkSession
+    check_no_speculation(spark)
+    if concurrency < 1 or calls_per_second <= 0:
+        raise ValueError("concurrency and calls_per_second must be positive")
+    records = qualified(spark, records)
+    storage, folder = open_storage(records)
+    storage.create_dir(folder, recursive=True)
+    fn = make_batch_sender(send_batch, records, campaign_id, run_id, run_date, policy,
+                           concurrency / calls_per_second, sleep, seed)
+    dealt = payloads.select("batch_id", "recipients").repartitionById(
+        concurrency, (F.col("batch_id") % concurrency).cast("int"))
+    dealt.sortWithinPartitions("batch_id").mapInPandas(fn, "batch_id BIGINT").write.format("noop").mode(
+        "overwrite").save()
+
+
+def unfinished(spark: SparkSession, root: str) -> list[str]:
+    """The record folders under ``root`` whose batches are not all in the logs and the ledger."""
+    root = qualified(spark, root)
+    storage, folder = open_storage(root)
+    found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    names = sorted(f.base_name for f in found if f.type == fs.FileType.Directory)
+    marks = storage.get_file_info([f"{folder}/{name}/{FINISHED}" for name in names])
+    return [name for name, mark in zip(names, marks, strict=True) if mark.type == fs.FileType.NotFound]
+
+
+def mark_finished(spark: SparkSession, records: str) -> None:
+    storage, folder = open_storage(qualified(spark, records))
+    write_whole(storage, f"{folder}/{FINISHED}", b"")
+
+
+def read_records(spark: SparkSession, records: str) -> DataFrame:
+    return spark.read.schema(RECORD_DDL).json(records).withColumn("sent_at", F.timestamp_micros("sent_at"))
+
+
+def recipient_rows(records: DataFrame) -> DataFrame:
+    """A delivery log row for each recipient of the recorded batches."""
+    outcome = F.when(F.col("ok"), "sent").otherwise("failed")
+    return records.withColumn("outcome", outcome).withColumn("renter_id", F.explode("recipients")).select(*LOG_COLUMNS)
+
+
+def batch_rows(records: DataFrame) -> DataFrame:
+    """A batch log row for each recorded batch."""
+    return records.select(
+        "batch_id", "campaign_id", "run_id", "batch_index", F.size("recipients").alias("batch_size"),
+        "status_code", "attempts", "elapsed_ms", "error_type", "error",
+        F.when(~F.col("ok"), F.col("recipients")).alias("failed_ids"), "sent_at",
+    )
 
 
 def skipped_rows(plan: DataFrame, campaign_id: str, run_id: str, run_date: dt.date) -> DataFrame:
@@ -195,16 +270,6 @@ def skipped_rows(plan: DataFrame, campaign_id: str, run_id: str, run_date: dt.da
     return log
 
 
-def log_exists(spark: SparkSession, log_path: str) -> bool:
-    try:
-        spark.read.option("recursiveFileLookup", "true").schema(LOG_DDL).parquet(log_path)
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return False
-
-
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Every log row under ``log_path``, whatever the folder nesting (runs,
     attempts and waves each write a folder of their own)."""

@@ -53,21 +53,10 @@ def record_sent(spark: SparkSession, path: str, pairs: DataFrame, campaign_id: s
     if campaign_id is not None:
         candidates = candidates.where(F.col("campaign_id") == F.lit(campaign_id))
     fresh = candidates.distinct().join(existing, KEYS, "left_anti")
-    append_new(fresh, path)
+    fresh.repartition("campaign_id", "renter_id").write.mode("append").partitionBy("campaign_id").parquet(path)
     return read_ledger(spark, path, campaign_id)
 
 
-def append_new(pairs: DataFrame, path: str) -> None:
-    """Append pairs known to be absent from the ledger (no lookup).
-
-    Used after each delivery wave: its recipients were pending, so not in
-    the ledger when the run was planned, and one writer per campaign runs.
-    """
-    pairs.select(*KEYS).repartition("campaign_id", "renter_id").write.mode("append").partitionBy(
-        "campaign_id"
-    ).parquet(path)
-
-
 def export_ledger(ledger: DataFrame) -> DataFrame:
     """One JSON ledger document per campaign with its sorted distinct ids.
 

@@ -3,7 +3,7 @@
 Jobs that store tables write into a fresh folder under the session's
 checkpoint folder and return a read of what they stored. The delivering jobs
 use ``dry_run_sender`` unless a real provider client is passed: it accepts
-every batch without contacting anyone, so the whole flow (plan, waves, log,
+every batch without contacting anyone, so the whole flow (plan, batches, log,
 ledger, summary) runs end to end over the given tables.
 """
 
@@ -28,9 +28,10 @@ PLAN_COLUMNS = ["renter_id", "predicted_conversion_probability", "disposition",
 
 def known_sends(t: Tables) -> DataFrame:
     """Every ``(campaign_id, renter_id)`` already sent: logged successes plus
-    the pairs of valid legacy ledger documents."""
-    legacy, _ = import_ledger(t.sent_ledger_docs)
-    return ledger.sent_pairs(t.delivery_log).unionByName(legacy).distinct()
+    the pairs of valid legacy ledger documents. Before a first run neither
+    table need exist."""
+    legacy, _ = import_ledger(t.or_empty("sent_ledger_docs"))
+    return ledger.sent_pairs(t.or_empty("delivery_log")).unionByName(legacy).distinct()
 
 
 def audience_snapshot(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,
@@ -71,7 +72,7 @@ def send_batch_payloads(spark: SparkSession, tables_dir: str, campaign_id: str =
     return planning.batch_payloads(plan, campaign_id)
 
 
-def _seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable,
+def seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable,
                   state_dir: str | None) -> runs.CampaignPaths:
     """Where a sending job keeps its ledger and log.
 
@@ -92,11 +93,11 @@ def _seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable
 def deliver_batches(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW_CAMPAIGN,
                     run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
                     batch_size: int = 100, send_batch: Callable = delivery.dry_run_sender,
-                    concurrency: int = 1, state_dir: str | None = None) -> DataFrame:
+                    concurrency: int = 4, state_dir: str | None = None) -> DataFrame:
     """Send the planned batches from the executors and return the run's log:
     one row per recipient, sent, failed or skipped."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "deliver_batches", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "deliver_batches", send_batch, state_dir)
     summary = runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                                  send_batch, paths, batch_size=batch_size, concurrency=concurrency)
     return delivery.read_log(spark, paths.run_log(summary.first()["run_id"]))
@@ -108,21 +109,27 @@ def send_campaign(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAU
                   state_dir: str | None = None) -> DataFrame:
     """Plan, deliver, record the ledger and summarise one campaign's sends."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "send_campaign", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "send_campaign", send_batch, state_dir)
     return runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                               send_batch, paths, batch_size=batch_size)
 
 
+def _history(spark: SparkSession, t: Tables, paths: runs.CampaignPaths) -> DataFrame:
+    """The runs that earlier calls stored, or the given history before the first."""
+    stored = runs.read_history(spark, paths.history)
+    return t.or_empty("campaign_runs") if stored is None else stored
+
+
 def daily_reactivation_run(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,
                            run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
                            send_batch: Callable = delivery.dry_run_sender,
                            on_stop: str = "report", state_dir: str | None = None) -> DataFrame:
     """The whole daily run for one campaign; returns its status row."""
     t = _tables(spark, tables_dir)
-    paths = _seeded_paths(spark, t, "daily_reactivation_run", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "daily_reactivation_run", send_batch, state_dir)
     return runs.daily_run(
         spark, campaign_id=campaign_id, run_date=run_date, scores=t.renter_send_scores,
-        build_audience=lambda: _scored(t, run_date, threshold, "sms"), history=t.campaign_runs,
+        build_audience=lambda: _scored(t, run_date, threshold, "sms"), history=_history(spark, t, paths),
         send_batch=send_batch, paths=paths, on_stop=on_stop,
     )
 

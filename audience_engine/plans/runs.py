@@ -1,8 +1,8 @@
 """Campaign runs: plan, deliver, keep the ledger, summarise, report.
 
 These functions take DataFrames and storage paths; the jobs in
-``plans.campaign`` wire them to a folder of tables. Control flow (waves,
-gates) runs on the Spark driver and only one-row verdicts and counts are
+``plans.campaign`` wire them to a folder of tables. Control flow (gates,
+recovery) runs on the Spark driver and only one-row verdicts and counts are
 collected; the recipients themselves never leave the executors.
 """
 
@@ -13,6 +13,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ class CampaignPaths:
     def log(self) -> str:
         return f"{self.root}/delivery_log"
 
+    @property
+    def batches(self) -> str:
+        """The batch log, with the columns of ``send_batches``."""
+        return f"{self.root}/send_batches"
+
+    def records(self, campaign_id: str) -> str:
+        """What sending tasks recorded, in a folder for each attempt of a run."""
+        return f"{self.root}/batch_records/{quote(campaign_id, safe='')}"
+
     @property
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
@@ -63,9 +73,6 @@ class CampaignPaths:
         """Log rows of every attempt of one run."""
         return f"{self.log}/{run_id}"
 
-    def attempt_log(self, run_id: str, attempt: str) -> str:
-        return f"{self.run_log(run_id)}/attempt-{attempt}"
-
 
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return the stored rows."""
@@ -73,12 +80,26 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def catch_up_ledger(spark: SparkSession, paths: CampaignPaths, campaign_id: str) -> None:
-    """Record every logged success of the campaign in its ledger partition,
-    e.g. after a crash between a wave's log write and its ledger append."""
-    if delivery.log_exists(spark, paths.log):
-        ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(delivery.read_log(spark, paths.log)),
-                           campaign_id)
+def settle(spark: SparkSession, paths: CampaignPaths, campaign_id: str, attempt: str) -> None:
+    """Bring one attempt's recorded batches into the logs and the ledger.
+
+    The ledger comes first, since it decides who is contacted. If this is cut off, the
+    next run repeats it: the ledger then stays as it is, and log rows may occur twice.
+    """
+    folder = f"{paths.records(campaign_id)}/{attempt}"
+    records = delivery.read_records(spark, folder)
+    log = delivery.recipient_rows(records)
+    ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(log), campaign_id)
+    run_id = attempt.rsplit("--", 1)[0]
+    log.write.mode("append").parquet(f"{paths.run_log(run_id)}/{attempt}")
+    delivery.batch_rows(records).write.mode("append").parquet(paths.batches)
+    delivery.mark_finished(spark, folder)
+
+
+def settle_unfinished(spark: SparkSession, paths: CampaignPaths, campaign_id: str) -> None:
+    """Settle the attempts that a crash cut off. Finished ones are not read again."""
+    for attempt in delivery.unfinished(spark, paths.records(campaign_id)):
+        settle(spark, paths, campaign_id, attempt)
 
 
 def summarize_run(log: DataFrame, run_id: str, elapsed_seconds: float | None = None) -> DataFrame:
@@ -106,8 +127,8 @@ def send_campaign(
     *,
     order: list[Column] | None = None,
     batch_size: int = 100,
-    wave_batches: int = 50,
-    concurrency: int = 1,
+    concurrency: int = 4,
+    calls_per_second: float = 50.0,
     policy: delivery.RetryPolicy = delivery.RetryPolicy(),
     run_id: str | None = None,
     sleep: Callable[[float], None] | None = None,
@@ -115,12 +136,12 @@ def send_campaign(
 ) -> DataFrame:
     """Deliver ``recipients`` for one campaign run and return its summary row.
 
-    Steps: catch the ledger up from the log; plan and save the plan; log the
-    skipped rows; send the pending batches in waves of ``wave_batches``, each
-    wave one write of its log rows followed by a ledger append. A crash
-    repeats at most the wave in flight; a rerun (new ``run_id``) skips
-    everyone recorded. Columns: ``campaign_id, run_date, run_id,
-    audience_size, total_sent, total_failed, total_skipped, elapsed_seconds``.
+    Steps: settle what a crashed run recorded; plan and save the plan; log the
+    skipped rows; send the pending batches, each recorded before the next; settle
+    them. A crash repeats at most the calls that were open, one for each of the
+    ``concurrency`` sending tasks. A rerun skips everyone recorded. Columns:
+    ``campaign_id, run_date, run_id, audience_size, total_sent, total_failed,
+    total_skipped, elapsed_seconds``.
     """
     planning.check_batch_size(batch_size)
     started = time.perf_counter()
@@ -128,24 +149,20 @@ def send_campaign(
     run_id = run_id or f"{campaign_id}__{d.isoformat()}__{uuid.uuid4().hex[:12]}"
     if "/" in run_id:
         raise ValueError(f"run_id may not contain '/': {run_id!r}")
-    catch_up_ledger(spark, paths, campaign_id)
+    settle_unfinished(spark, paths, campaign_id)
     sent_ids = ledger.read_ledger(spark, paths.ledger, campaign_id).select("renter_id")
-    attempt_log = paths.attempt_log(run_id, uuid.uuid4().hex[:12])
+    attempt = f"{run_id}--{uuid.uuid4().hex[:12]}"
     plan = planning.plan_sends(recipients, sent_ids, order or scored_order(), batch_size=batch_size,
                                dedupe=dedupe)
     plan_path = paths.plan(f"{run_id}/{uuid.uuid4().hex}")
     plan = save(plan, plan_path)
-    delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("errorifexists").parquet(
-        f"{attempt_log}/skipped")
-    payloads = save(planning.batch_payloads(plan, campaign_id), plan_path + "_payloads")
-    n_batches = payloads.agg(F.max("batch_id")).first()[0]
-    n_batches = 0 if n_batches is None else int(n_batches) + 1
-    for first in range(0, n_batches, max(1, wave_batches)):
-        wave = payloads.where(F.col("batch_id").between(first, first + wave_batches - 1))
-        wave_path = f"{attempt_log}/wave-{first:010d}"
-        delivery.send_wave(wave, send_batch, wave_path, campaign_id=campaign_id, run_id=run_id,
-                           run_date=d, policy=policy, concurrency=concurrency, sleep=sleep)
-        ledger.append_new(ledger.sent_pairs(delivery.read_log(spark, wave_path)), paths.ledger)
+    attempt_log = f"{paths.run_log(run_id)}/{attempt}"
+    delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("errorifexists").parquet(attempt_log)
+    delivery.send_batches(planning.batch_payloads(plan, campaign_id), send_batch,
+                          f"{paths.records(campaign_id)}/{attempt}", campaign_id=campaign_id, run_id=run_id,
+                          run_date=d, policy=policy, concurrency=concurrency,
+                          calls_per_second=calls_per_second, sleep=sleep)
+    settle(spark, paths, campaign_id, attempt)
     summary = summarize_run(delivery.read_log(spark, attempt_log), run_id, time.perf_counter() - started)
     return summary.select(F.lit(campaign_id).alias("campaign_id"), date_lit(d).alias("run_date"),
                           F.lit(run_id).alias("run_id"), "*")

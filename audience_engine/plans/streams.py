@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.time import as_date
-from audience_engine.operators import delivery, ingest, ledger, snapshots
+from audience_engine.operators import delivery, ingest, snapshots
 from audience_engine.plans import runs
 from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _scored, _tables
-from audience_engine.plans.campaign import SHADOW_CAMPAIGN, known_sends
+from audience_engine.plans.campaign import SHADOW_CAMPAIGN, seeded_paths
 from audience_engine.sources.tables import stream_path
 from audience_engine.sources.workspace import new_work_dir
 from audience_engine.streaming import activity, batch_log, scores
@@ -72,11 +72,9 @@ def stream_sends(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW
     skipping everyone in the ledger; return this stream's delivery log."""
     t = _tables(spark, tables_dir)
     d = as_date(run_date)
-    root = work_dir or new_work_dir(spark, "stream_sends")
-    paths = runs.CampaignPaths(root)
-    ledger.record_sent(spark, paths.ledger, known_sends(t))
+    paths = seeded_paths(spark, t, "stream_sends", send_batch, work_dir)
     path = snapshots.write_snapshot(_scored(t, d, threshold, "sms"), paths.snapshots, campaign_id, d)
     ddl = spark.read.parquet(path).drop("campaign_id", "run_date").schema
     stream_sends_module.send_available(spark, path, ddl, campaign_id, d, send_batch, paths,
-                                       f"{root}/checkpoint")
+                                       f"{paths.root}/checkpoint")
     return delivery.read_log(spark, paths.log).where(F.col("run_id").contains("__stream-"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,3 +75,12 @@ class Tables:
         if name not in TABLE_DDL:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+    def or_empty(self, name: str) -> DataFrame:
+        """Table ``name``, or no rows if it was never written."""
+        try:
+            return getattr(self, name)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], TABLE_DDL[name])

@@ -56,11 +56,11 @@ def audience(spark, n, missing=0):
     return spark.createDataFrame(rows, RECIPIENT_DDL).repartition(3)
 
 
-def run(spark, scratch, n, provider, campaign="camp_1", missing=0, wave_batches=50, run_id=None):
+def run(spark, scratch, n, provider, campaign="camp_1", missing=0, run_id=None, **options):
     paths = runs.CampaignPaths(scratch)
     summary = runs.send_campaign(spark, audience(spark, n, missing), campaign, "2025-04-29", provider, paths,
-                                 order=runs.unscored_order(), wave_batches=wave_batches, run_id=run_id,
-                                 sleep=lambda s: None).first()
+                                 order=runs.unscored_order(), run_id=run_id,
+                                 sleep=lambda s: None, **options).first()
     return (summary["total_sent"], summary["total_failed"], summary["total_skipped"]), paths
 
 
@@ -135,11 +135,48 @@ def test_failed_recipients_stay_out_of_the_ledger(spark, scratch, calls_path):
 
 
 def test_crash_then_resume(spark, scratch, calls_path):
+    crashing = ScriptedProvider(calls_path, {"r_0300": "crash"})
     with pytest.raises(Exception):
-        run(spark, scratch + "/c", 150, ScriptedProvider(calls_path, {"r_0100": "crash"}), wave_batches=1)
-    counts, _ = run(spark, scratch + "/c", 150, ScriptedProvider(calls_path), wave_batches=1)
-    assert counts == (50, 0, 100)
-    assert [c["first"] for c in calls(calls_path)] == ["r_0000", "r_0100", "r_0100"]
+        run(spark, scratch + "/c", 450, crashing, concurrency=1)
+    counts, paths = run(spark, scratch + "/c", 450, ScriptedProvider(calls_path), concurrency=1)
+    assert counts == (150, 0, 300)
+    assert [c["first"] for c in calls(calls_path)] == ["r_0000", "r_0100", "r_0200", "r_0300", "r_0300", "r_0400"]
+    log = delivery.read_log(spark, paths.log).where("outcome = 'sent'")
+    assert log.count() == log.select("renter_id").distinct().count() == 450
+
+
+def test_a_retried_task_skips_recorded_batches(spark, scratch, calls_path):
+    import datetime as dt
+    people = [("r_1", None, None)]
+    payloads = spark.createDataFrame(
+        [(i, people) for i in range(3)],
+        "batch_id BIGINT, recipients ARRAY<STRUCT<renter_id: STRING, email: STRING, phone: STRING>>")
+    for _ in range(2):
+        delivery.send_batches(payloads, ScriptedProvider(calls_path), scratch + "/records", campaign_id="c",
+                              run_id="run", run_date=dt.date(2025, 4, 29))
+    assert len(calls(calls_path)) == 3
+
+
+def test_batch_log_has_its_own_id_for_every_batch(spark, scratch, calls_path):
+    provider = ScriptedProvider(calls_path, {"r_0100": 500})
+    for campaign in ("camp_1", "camp_2"):
+        _, paths = run(spark, scratch + "/c", 150, provider, campaign=campaign)
+    batches = spark.read.schema(delivery.BATCH_LOG_DDL).parquet(paths.batches)
+    rows = sorted((r.campaign_id, r.batch_index, r.batch_size, r.status_code, len(r.failed_ids or []))
+                  for r in batches.collect())
+    assert rows == [("camp_1", 0, 100, 200, 0), ("camp_1", 1, 50, 500, 50),
+                    ("camp_2", 0, 100, 200, 0), ("camp_2", 1, 50, 500, 50)]
+    logged = delivery.read_log(spark, paths.log).select("batch_id").distinct()
+    assert logged.join(batches, "batch_id").count() == batches.select("batch_id").distinct().count() == 4
+
+
+def test_tasks_share_one_call_rate(spark, scratch, calls_path):
+    import time
+    paths = runs.CampaignPaths(scratch + "/c")
+    started = time.perf_counter()
+    runs.send_campaign(spark, audience(spark, 40), "camp", "2025-04-29", ScriptedProvider(calls_path), paths,
+                       order=runs.unscored_order(), batch_size=2, concurrency=2, calls_per_second=5)
+    assert len(calls(calls_path)) == 20 and time.perf_counter() - started >= 3.6
 
 
 def test_missing_id_is_skipped(spark, scratch, calls_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -33,3 +34,10 @@ def test_a_reply_that_json_cannot_sort_is_logged_as_text():
         accepting(), "c", [{"renter_id": "r"}], "k", delivery.RetryPolicy(), lambda s: None, random.Random(0)
     )
     assert reply["ok"] and "mixed" in reply["response_body"]
+
+
+def test_a_first_run_needs_no_history(spark, sf_dir, scratch):
+    for name in ("renter_activity", "renter_profiles", "suppression_list", "renter_send_scores"):
+        os.symlink(f"{sf_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    row = campaign.daily_reactivation_run(spark, scratch).first()
+    assert row.status == "sent" and row.total_sent > 0
