@@ -4,7 +4,7 @@ A text is the set of its five-word shingles. Shingles have one global order, rar
 first, and two sets of the least similarity share one in short prefixes of that order. A
 longer prefix must share more. Each text takes the length with the lowest estimated cost
 of its candidates, and a pair is compared only if it shares as many prefix shingles as the
-shorter of its two prefixes asks for.
+shorter of its two prefixes asks for, and if short sketches of the sets leave it possible.
 
 Large groups of near copies are never expanded into all pairs. First every text is compared
 with one centre for each shingle, and the links found form components. Then only pairs
@@ -67,15 +67,35 @@ def signature(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
 
 
+def parity(found: np.ndarray) -> bytes:
+    """A bit for each part of the hash space: whether it holds an odd number of the shingles.
+
+    Sets differ in at least as many shingles as their bits differ.
+    """
+    bits = max(64, 1 << (len(found) - 1).bit_length()) if len(found) else 64
+    counts = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """How many shingles two sets differ in at least, by their parities."""
+    if len(left) < len(right):
+        left, right = right, left
+    while len(left) > len(right):  # parities of twice the bits fold into those of half
+        parts = np.frombuffer(left, np.uint8).reshape(2, -1)
+        left = (parts[0] ^ parts[1]).tobytes()
+    return (int.from_bytes(left) ^ int.from_bytes(right)).bit_count()
+
+
 def _described(docs: DataFrame) -> DataFrame:
-    """Signature and size of every document's set, and counts of shingles that repeat.
+    """Signature, size and parity of every document's set, and counts of shingles that repeat.
 
     A shingle in more documents than there are counted parts repeats in one of them, so
     everything frequent is found.
     """
-    columns = ["doc_id", "signature", "n_shingles", "shingle", "found"]
+    columns = ["doc_id", "signature", "n_shingles", "parity", "shingle", "found"]
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, signature long, n_shingles long, shingle long, found long"
+    schema = f"doc_id {doc_type}, signature long, n_shingles long, parity binary, shingle long, found long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -85,17 +105,18 @@ def _described(docs: DataFrame) -> DataFrame:
         def repeated(kind: pa.DataType) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(parts), return_counts=True)
             values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
-            empty = [pa.nulls(len(values), t) for t in (kind, pa.int64(), pa.int64())]
+            empty = [pa.nulls(len(values), t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
             return pa.RecordBatch.from_arrays([*empty, pa.array(values), pa.array(counts)], columns)
 
         kind = None
         for batch in batches:
             kind = batch.column(0).type
-            signatures, sizes = [], []
+            signatures, sizes, parities = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py())
                 signatures.append(signature(found))
                 sizes.append(len(found))
+                parities.append(parity(found))
                 if len(found) and signatures[-1] not in seen:
                     seen.add(signatures[-1])
                     parts.append(found)
@@ -105,7 +126,9 @@ def _described(docs: DataFrame) -> DataFrame:
                     parts, waiting, seen = [], 0, set()
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(signatures, pa.int64()), pa.array(sizes, pa.int64()), none, none], columns
+                [batch.column(0), pa.array(signatures, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(parities, pa.binary()), none, none],
+                columns,
             )
         if parts:
             yield repeated(kind)
@@ -290,20 +313,52 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
+def _different_sets(described: DataFrame) -> DataFrame:
+    """Size, parity and a document of every set that is not empty."""
+    return described.where("n_shingles > 0").groupBy("signature").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("parity").alias("parity")
+    )
+
+
+@F.arrow_udf(T.BooleanType())
+def _may_be_similar(left: pa.Array, right: pa.Array, shingles_allowed: pa.Array) -> pa.Array:
+    rows = zip(left, right, shingles_allowed, strict=True)
+    return pa.array([least_difference(a.as_py(), b.as_py()) <= n.as_py() for a, b, n in rows], pa.bool_())
+
+
+def _promising(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` without those whose parities show that they differ too much."""
+    side = lambda name: sets.select(F.col("signature").alias(name), F.struct("size", "parity").alias(f"of_{name}"))
+    a, b = F.col("of_a"), F.col("of_b")
+    total = a["size"] + b["size"]
+    allowed = total - 2 * F.ceil(total * LEAST_PERCENT / (100 + LEAST_PERCENT))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(_may_be_similar(a["parity"], b["parity"], allowed)).select("a", "b")
+    )
+
+
+def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The texts of the sets in ``pairs``, one for each. Compressed texts are a third of their hashes."""
     wanted = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
-    one = described.where(F.col("n_shingles") > 0).groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    ids = stored(one.join(wanted, "signature").select("doc_id", "signature"), "compared-documents")
+    ids = stored(sets.join(wanted, "signature").select("doc_id", "signature"), "compared-documents")
 
     @F.arrow_udf("binary")
-    def compressed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            packed = [zstandard.compress(t.as_py().encode("utf-8", "surrogatepass")) for t in texts]
+    def compressed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """Null for another text under the same doc_id."""
+        for texts, signatures in batches:
+            packed = [
+                zstandard.compress(t.as_py().encode("utf-8", "surrogatepass"))
+                if signature(shingles(t.as_py())) == own.as_py() else None
+                for t, own in zip(texts, signatures, strict=True)
+            ]
             yield pa.array(packed, pa.binary())
 
     texts = only_possible(docs.select("doc_id", "text"), ids, "doc_id")
-    return texts.join(ids, "doc_id").select("signature", compressed(F.col("text")).alias("text"))
+    return (
+        texts.join(ids, "doc_id").select("signature", compressed("text", "signature").alias("text"))
+        .where(F.col("text").isNotNull())
+    )
 
 
 @F.arrow_udf(T.BooleanType())
@@ -319,11 +374,12 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar enough, by their whole sets."""
-    sets = stored(_sets(docs, described, pairs), "compared-sets")
-    with_b = pairs.join(sets.select(F.col("signature").alias("b"), F.col("text").alias("text_b")), "b")
-    both = with_b.join(sets.select(F.col("signature").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = stored(_promising(sets, pairs), "promising-pairs")
+    texts = stored(_texts(docs, sets, pairs), "compared-texts")
+    with_b = pairs.join(texts.select(F.col("signature").alias("b"), F.col("text").alias("text_b")), "b")
+    both = with_b.join(texts.select(F.col("signature").alias("a"), F.col("text").alias("text_a")), "a")
     return stored(both.where(_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"), "similar-texts")
 
 
@@ -339,10 +395,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = described.where(F.col("n_shingles").isNotNull()).select("doc_id", "signature", "n_shingles")
     shared = stored(_shared(_prefixes(docs, *_frequent(described))), "shared-prefixes")
     pairs = stored(_centre_pairs(shared), "centre-pairs")
-    links = _links(docs, rows, pairs)
+    sets = stored(_different_sets(described), "different-sets")
+    links = _links(docs, sets, pairs)
     more = stored(_crossing_pairs(shared, components(links)), "crossing-pairs")
     if not more.isEmpty():
-        links = links.union(_links(docs, rows, more))
+        links = links.union(_links(docs, sets, more))
     groups = components(links).withColumnRenamed("node", "signature")
     named = rows.where("n_shingles > 0").join(groups, "signature", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "signature").alias("component")

@@ -52,6 +52,24 @@ def test_near_texts_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == brute_groups(texts)
 
 
+def test_parities_never_claim_too_large_a_difference():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 2, 63, 64, 65, 700):
+        for other in (0, 1, 50, 900):
+            pool = rng.integers(0, 2**63, size + other + 1, dtype=np.uint64)
+            a, b = np.unique(pool[:size]), np.unique(pool[size // 2 : size + other])
+            claimed = near_texts.least_difference(near_texts.parity(a), near_texts.parity(b))
+            assert claimed <= len(np.setxor1d(a, b))
+
+
+def test_repeated_ids_keep_their_own_texts(spark):
+    text = " ".join(map(str, range(40)))
+    rows = [(1, text), (1, "something else entirely that is not near"), (2, text + " 41")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_texts.near_duplicate_groups(docs).collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 1), (1, 36, 1), (2, 37, 1)]
+
+
 def test_near_texts_of_an_empty_table(spark):
     assert near_texts.near_duplicate_groups(docs_of(spark, [])).count() == 0
 
