@@ -271,8 +271,8 @@ def skipped_rows(plan: DataFrame, campaign_id: str, run_id: str, run_date: dt.da
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Every log row under ``log_path``, whatever the folder nesting (runs,
-    attempts and waves each write a folder of their own)."""
+    """Every log row under ``log_path``, whatever the folder nesting (runs
+    and attempts each write a folder of their own)."""
     try:
         return spark.read.option("recursiveFileLookup", "true").schema(LOG_DDL).parquet(log_path)
     except Exception as exc:
