@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from audience_engine.functions.executor import ship_by_value
 from audience_engine.llm.common import read_table
@@ -43,6 +44,11 @@ FILLER_TOKENS = 256
 #: A word with punctuation that the tokenizer always separates from the letters before it.
 WORD = re.compile(r"([^\W\d_]+)([!#$%&()*+,\-./:;=?@\[\]^_`{}~\"]*)")
 
+#: Control characters that Python takes for white space and the tokenizer for symbols.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+#: A space in the byte-level form of a text.
+SPACE = "\u0120"
+
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -56,10 +62,8 @@ class WordIds:
     def __init__(self, path: str):
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        size = self.tokenizer.get_vocab_size()
-        self.ends_word = np.array(
-            [(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)]
-        )
+        self.model = self.tokenizer.model
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -78,19 +82,33 @@ class WordIds:
                 split[word] = (parts[1].lower() if word.isascii() else parts[1], parts[2])
             else:
                 self._of(word)
-        new = list({stem for stem, _ in split.values()}.difference(self.known))
-        if new:
-            ids = self._ids(" ".join(new))
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(new):
-                data, start = ids.tobytes(), 0
-                for stem, end in zip(new, (4 * ends).tolist(), strict=True):
-                    self.known[stem] = data[start:end]
-                    start = end
+        self._learn_stems(list({stem for stem, _ in split.values()}.difference(self.known)))
         for word, (stem, tail) in split.items():
             self.known[word] = self._of(stem) + self._of(tail) if tail else self._of(stem)
 
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Encode words of letters alone by the model itself.
+
+        The tokenizer never splits them, so only their form has to be prepared. A word whose
+        normal form is not letters alone is left to the whole tokenizer.
+        """
+        if not stems:
+            return
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(stems))
+        forms = self.byte_level.pre_tokenize_str(normal)[0][0].split(SPACE)
+        ids, known, ends = [], [], []
+        for stem, plain, form in zip(stems, normal.split(" "), forms, strict=True):
+            if plain.isalpha():
+                ids += [token.id for token in self.model.tokenize(form)]
+                known.append(stem)
+                ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        for stem, start, end in zip(known, [0, *ends], ends, strict=False):
+            self.known[stem] = data[start:end]
+
     def encode(self, text: str | None) -> bytes:
+        if text and SEPARATORS.search(text):
+            return self._ids(text).tobytes()
         words = (text or "").split()
         if len(self.known) > 1_000_000:
             self.known.clear()

@@ -120,6 +120,13 @@ def test_packing_holds_every_id_once(spark):
     assert sum(windows.values()) > 0.95 * packing.CAPACITY * len(windows)
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    words = packing.WordIds(packing.default_tokenizer())
+    for text in ["", "İstanbul ΣΑΣ ßẞ ﬁne क़लम x's don't Å ª ㎏ ¼ Ⅷ ĠĠ 日本語 😀", "a\x1cb a\x1f \x85c", "don't, Stop! x1y2 a_b"]:
+        whole = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole
+
+
 def test_counts_of_a_text():
     text = "a b c\na b c\n\n\nxy# é\n"
     assert quality.text_counts(text) == (8, 10, 1, 1, 6)
