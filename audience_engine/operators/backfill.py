@@ -29,7 +29,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import non_empty, usable_score
-from audience_engine.functions.time import as_date, date_lit, midnight, ts_lit, utc_date, utc_date_ceil
+from audience_engine.functions.time import (
+    as_date,
+    date_lit,
+    date_range_if_present,
+    midnight,
+    ts_lit,
+    utc_date,
+    utc_date_ceil,
+)
 from audience_engine.operators.audience import CHANNELS, suppress
 from audience_engine.operators.scoring import P, SCORE_COLUMNS, latest_per_key
 
@@ -46,7 +54,9 @@ def search_ranges(activity: DataFrame, first: dt.date, last: dt.date, *, event_t
     renter has at least ``min_events`` events in the trailing window."""
     daily = (
         activity.where(
-            (F.col("event_type") == F.lit(event_type))
+            date_range_if_present(activity, "event_date", first - dt.timedelta(days=lookback_days),
+                                  last - dt.timedelta(days=1))
+            & (F.col("event_type") == F.lit(event_type))
             & F.col("renter_id").isNotNull()
             & (F.col("event_timestamp") >= ts_lit(midnight(first - dt.timedelta(days=lookback_days))))
             & (F.col("event_timestamp") < ts_lit(midnight(last)))
@@ -134,11 +144,12 @@ def audience_size_backfill(
     audience_rows = days.join(steps, "run_date", "left").select(
         "run_date", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("audience_rows")
     )
-    day_scores = scores.select(*SCORE_COLUMNS).where(
-        (F.col("scored_at") >= ts_lit(midnight(f)))
+    day_scores = scores.where(
+        date_range_if_present(scores, "score_date", f, l_)
+        & (F.col("scored_at") >= ts_lit(midnight(f)))
         & (F.col("scored_at") < ts_lit(midnight(l_ + dt.timedelta(days=1))))
         & F.col("renter_id").isNotNull()
-    ).withColumn("_day", utc_date("scored_at"))
+    ).select(*SCORE_COLUMNS, utc_date("scored_at").alias("_day"))
     latest = latest_per_key(day_scores, ["renter_id", "_day"]).where(
         usable_score(P) & (F.col(P) >= F.lit(float(threshold)))
     ).select("renter_id", "_day")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import count_where
-from audience_engine.functions.time import as_date, date_lit, day_number, on_day
+from audience_engine.functions.time import as_date, date_lit, date_range_if_present, day_number, on_day
 
 VERDICTS = ("ok", "empty", "anomaly")
 
@@ -24,7 +24,9 @@ VERDICTS = ("ok", "empty", "anomaly")
 def score_freshness(scores: DataFrame, run_date: dt.date | str, min_rows: int = 1) -> DataFrame:
     """Whether the scores of ``run_date`` have landed: one row
     ``run_date, latest_scored_at, n_rows, is_fresh``."""
-    day = scores.select("scored_at").where(on_day("scored_at", run_date))
+    d = as_date(run_date)
+    landed = date_range_if_present(scores, "score_date", d, d) & on_day("scored_at", d)
+    day = scores.where(landed).select("scored_at")
     return day.agg(
         F.max("scored_at").alias("latest_scored_at"), F.count(F.lit(1)).alias("n_rows")
     ).select(

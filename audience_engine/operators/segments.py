@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import usable_score
-from audience_engine.functions.time import as_date, as_instant, date_lit, on_day, ts_lit
+from audience_engine.functions.time import as_date, as_instant, date_lit, date_range_if_present, on_day, ts_lit
 from audience_engine.operators.audience import AUDIENCE_COLUMNS
 from audience_engine.operators.gates import size_verdict
+from audience_engine.operators.planning import check_batch_size, rank_in_order
 from audience_engine.operators.scoring import P, SCORE_COLUMNS, latest_per_key
 
 POLICIES = ("wait", "skip", "fallback_unscored")
@@ -61,10 +62,15 @@ def valid_segments(segments: DataFrame) -> DataFrame:
     return valid.withColumn("table", F.substring_index("model_table", ".", -1))
 
 
+def _scored_on(scores: DataFrame, run_date: dt.date | str) -> Column:
+    d = as_date(run_date)
+    return date_range_if_present(scores, "score_date", d, d) & on_day("scored_at", d)
+
+
 def score_availability(score_tables: dict[str, DataFrame], run_date: dt.date | str) -> DataFrame:
     """Model versions with rows on ``run_date``, per named score table."""
     parts = [
-        df.where(on_day("scored_at", run_date)).groupBy("model_version").agg(F.count(F.lit(1)).alias("n"))
+        df.where(_scored_on(df, run_date)).groupBy("model_version").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(name).alias("_table"), "model_version", "n")
         for name, df in score_tables.items()
     ]
@@ -160,7 +166,7 @@ def segment_audiences(
     keys = F.array(F.struct(F.lit(True).alias("_pinned"), F.col("model_version").alias("_pin")),
                    F.struct(F.lit(False).alias("_pinned"), F.lit(None).cast("string").alias("_pin")))
     for table, scores in sorted(score_tables.items()):
-        day = scores.where(on_day("scored_at", run_date) & F.col("renter_id").isNotNull())
+        day = scores.where(_scored_on(scores, run_date) & F.col("renter_id").isNotNull())
         keyed = day.select(*SCORE_COLUMNS, F.explode(keys).alias("_k")).select(*SCORE_COLUMNS, "_k.*")
         latest = latest_per_key(keyed, ["renter_id", "_pinned", "_pin"]).where(usable_score(P))
         rows = audience.join(latest.select("renter_id", P, "model_version", "_pinned", "_pin"), "renter_id")
@@ -170,6 +176,40 @@ def segment_audiences(
     return out
 
 
+def plan_segment_sends(audiences: DataFrame, ledger: DataFrame, *, batch_size: int = 100) -> DataFrame:
+    """Label every segment's recipients and number its pending ones into batches.
+
+    Each segment sends in its own order, best score first, and checks the ledger of its
+    own campaign. A renter in several segments of one campaign is pending in the first
+    of them by ``segment_id``. All segments are ranked together over range partitions, and
+    a segment's first rank is taken off, so a large segment is spread over many tasks.
+    Columns: ``segment_id, campaign_id, renter_id, predicted_conversion_probability,
+    disposition, batch_id``.
+    """
+    check_batch_size(batch_size)
+    order = [F.col("segment_id"), F.col(P).desc_nulls_last(), F.col("renter_id").asc_nulls_last(),
+             F.col("last_login").asc_nulls_first(), F.col("email").asc_nulls_first(),
+             F.col("phone").asc_nulls_first()]
+    key = ["campaign_id", "renter_id"]
+    sent = ledger.select(*key).distinct().withColumn("_sent", F.lit(True))
+    with_id = audiences.where(F.col("renter_id").isNotNull()).join(sent, key, "left").withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    )
+    disposition = (
+        F.when(F.col("_sent"), "already_sent").when(F.col("_copy") > 1, "duplicate").otherwise("pending")
+    )
+    labelled = with_id.withColumn("disposition", disposition).drop("_sent", "_copy").unionByName(
+        audiences.where(F.col("renter_id").isNull()).withColumn("disposition", F.lit("missing_renter_id"))
+    )
+    pending = F.col("disposition") == "pending"
+    ranked = rank_in_order(labelled, [pending.desc(), *order], counted=pending)
+    first = ranked.groupBy("segment_id").agg(F.min("send_rank").alias("_first"))
+    batch = F.floor((F.col("send_rank") - F.col("_first")) / F.lit(batch_size)).cast("bigint")
+    return ranked.join(first, "segment_id").select(
+        "segment_id", "campaign_id", "renter_id", P, "disposition", batch.alias("batch_id")
+    )
+
+
 def segment_run_summary(
     resolved: DataFrame, audiences: DataFrame, history: DataFrame, run_date: dt.date | str,
     *, multiplier: float = 2.0, days: int = 14,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from audience_engine.functions.time import utc_date
 from audience_engine.operators import delivery_metrics as dm
-from audience_engine.operators import gates, reports, run_metrics
+from audience_engine.operators import calibration, gates, message_trail, reports, run_metrics
+from audience_engine.operators import metric_feed as feed
 from audience_engine.plans.audience import _tables
 
 
@@ -133,3 +134,33 @@ def campaign_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("alert_windows", F.lit(0)).cast("bigint").alias("alert_windows"),
         )
     )
+
+
+def reconcile_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message by the provider's id, with its reported fate."""
+    t = _tables(spark, tables_dir)
+    return message_trail.reconcile_messages(t.message_log, t.provider_export)
+
+
+def delivery_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches whose recipient or message rows were lost, and such rows without a batch."""
+    t = _tables(spark, tables_dir)
+    return message_trail.delivery_log_gaps(t.send_batches, t.delivery_log, t.message_log)
+
+
+def sends_after_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renters who were sent a campaign after they had been suppressed."""
+    t = _tables(spark, tables_dir)
+    return message_trail.sends_after_suppression(t.delivery_log, t.suppression_list)
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed conversion per campaign, model version and score band."""
+    t = _tables(spark, tables_dir)
+    return calibration.score_calibration(t.delivery_log, t.renter_send_scores, t.renter_activity)
+
+
+def metric_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All monitoring metrics in one table, tagged by campaign and segment."""
+    t = _tables(spark, tables_dir)
+    return feed.metric_feed(t.segments, t.campaign_runs, t.dag_runs, t.send_batches)

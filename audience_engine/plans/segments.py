@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import segments as seg
 from audience_engine.plans.audience import DEFAULT_RUN_DATE, _audience, _tables
+from audience_engine.plans.campaign import known_sends
+from audience_engine.plans.runs import save
 from audience_engine.sources.tables import Tables
+from audience_engine.sources.workspace import new_work_dir
 
 
 def score_tables(t: Tables) -> dict[str, DataFrame]:
@@ -54,3 +57,12 @@ def segment_overlap(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_D
                     started_at=None, as_of=None) -> DataFrame:
     """Per sending segment: renters also in another segment's audience that day."""
     return seg.segment_overlap(_audiences(_tables(spark, tables_dir), run_date, started_at, as_of)[1])
+
+
+def segment_plan_sends(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, started_at=None,
+                       as_of=None, batch_size: int = 100) -> DataFrame:
+    """The send plan of every sending segment; it is saved before it is returned."""
+    t = _tables(spark, tables_dir)
+    _, audiences = _audiences(t, run_date, started_at, as_of)
+    plan = seg.plan_segment_sends(audiences, known_sends(t), batch_size=batch_size)
+    return save(plan, new_work_dir(spark, "segment_plan_sends"))

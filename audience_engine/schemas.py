@@ -45,6 +45,10 @@ TABLE_DDL: dict[str, str] = {
         "message_id STRING, campaign_id STRING, renter_id STRING, status STRING, "
         "reported_at TIMESTAMP"
     ),
+    "message_log": (
+        "message_id STRING, campaign_id STRING, run_id STRING, batch_id BIGINT, renter_id STRING, "
+        "accepted_at TIMESTAMP"
+    ),
     "sent_ledger_docs": "doc_path STRING, written_at TIMESTAMP, body STRING",
 }
 

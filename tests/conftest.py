@@ -12,7 +12,7 @@ from audience_engine.session import build_session
 OWN_TABLES = [
     "renter_activity", "renter_profiles", "suppression_list", "renter_send_scores", "segments",
     "campaign_runs", "dag_runs", "send_batches", "delivery_log", "provider_export",
-    "sent_ledger_docs",
+    "sent_ledger_docs", "message_log",
 ]
 
 

@@ -104,3 +104,30 @@ def test_any_number_of_segments_is_served(spark):
     resolved = seg.resolve_segments(registry(spark, [good(i) for i in range(1500)]), tables, D)
     out = seg.segment_audiences(resolved, audience_of(spark, ["r1", "r2"]), tables, D)
     assert out.select("segment_id").distinct().count() == out.count() == 1500
+
+
+def test_plans_of_segments_that_share_a_campaign(spark):
+    audiences = spark.createDataFrame(
+        [("s1", "c", "r1", 0.5), ("s1", "c", "r2", 0.9), ("s1", "c", "r3", None), ("s1", "c", None, 0.8),
+         ("s2", "c", "r1", 0.7), ("s2", "c", "r4", 0.1), ("s3", "d", "r2", 0.4), ("s3", "d", "r1", 0.4)],
+        "segment_id STRING, campaign_id STRING, renter_id STRING, predicted_conversion_probability DOUBLE",
+    ).selectExpr("*", "timestamp'2025-01-01' AS last_login", "'e' AS email", "'p' AS phone")
+    ledger = spark.createDataFrame([("d", "r2"), ("other", "r1")], "campaign_id STRING, renter_id STRING")
+    plan = seg.plan_segment_sends(audiences, ledger, batch_size=2).collect()
+    assert {(r.segment_id, r.renter_id): (r.disposition, r.batch_id) for r in plan} == {
+        ("s1", "r2"): ("pending", 0), ("s1", "r1"): ("pending", 0), ("s1", "r3"): ("pending", 1),
+        ("s1", None): ("missing_renter_id", None), ("s2", "r1"): ("duplicate", None), ("s2", "r4"): ("pending", 0),
+        ("s3", "r2"): ("already_sent", None), ("s3", "r1"): ("pending", 0)}
+    with pytest.raises(ValueError, match="batch_size"):
+        seg.plan_segment_sends(audiences, ledger, batch_size=0)
+
+
+def test_only_the_day_of_partitioned_scores_is_read(spark, scratch):
+    from audience_engine.operators import gates
+
+    rows = scores_of(spark, [("r1", 0.9, "v1", 0)]).selectExpr("*", "DATE(scored_at) AS score_date")
+    rows.write.partitionBy("score_date").parquet(scratch + "/scores")
+    stored = spark.read.parquet(scratch + "/scores")
+    tables = {"renter_send_scores": stored}
+    for df in [gates.score_freshness(stored, D), seg.resolve_segments(registry(spark, [good(1)]), tables, D)]:
+        assert "PartitionFilters: [isnotnull(score_date" in df._jdf.queryExecution().executedPlan().toString()
