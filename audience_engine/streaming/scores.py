@@ -2,8 +2,9 @@
 
 Each micro-batch is reduced to one row per ``(score_date, renter_id)`` with
 its row count and latest time, written under its batch id in a folder of its
-own attempt. A batch replayed after a restart covers the same files, so the
-report reads one attempt per batch id and aggregates those partials: a score
+own attempt, and logged once the write is complete. A batch replayed after a
+restart covers the same files, so the report reads one logged attempt per
+batch id and aggregates those partials: a score
 arriving days late is still counted on its own date, and distinct renters
 are exact across batches.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,13 @@ from audience_engine.streaming.common import epoch_path, file_stream, run_availa
 PARTIAL_DDL = ("score_date DATE, renter_id STRING, n_rows BIGINT, latest_scored_at TIMESTAMP, "
                "epoch BIGINT, attempt STRING")
 
+FINISHED_DDL = "epoch BIGINT, attempt STRING"
+
+
+def finished_path(partials_root: str) -> str:
+    """The log of complete attempts; readers of the partials skip its folder."""
+    return f"{partials_root.rstrip('/')}/_finished"
+
 
 def partial_landing(scores: DataFrame) -> DataFrame:
     return scores.groupBy(utc_date("scored_at").alias("score_date"), "renter_id").agg(
@@ -49,6 +58,8 @@ def start_score_freshness(spark: SparkSession, source_path: str, partials_root:
     def write_partial(batch: DataFrame, epoch_id: int) -> None:
         path = f"{epoch_path(partials_root, epoch_id)}/attempt=a{uuid.uuid4().hex}"
         partial_landing(batch).write.mode("errorifexists").parquet(path)
+        done = batch.sparkSession.createDataFrame([(epoch_id, path.rsplit("=", 1)[1])], FINISHED_DDL)
+        done.coalesce(1).write.mode("append").parquet(finished_path(partials_root))
 
     writer = scores.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -56,13 +67,15 @@ def start_score_freshness(spark: SparkSession, source_path: str, partials_root:
 
 
 def read_report(spark: SparkSession, partials_root: str) -> DataFrame:
+    """The landing report of all complete batches; attempts that were cut off do not count."""
     try:
+        finished = spark.read.schema(FINISHED_DDL).parquet(finished_path(partials_root))
         partials = spark.read.schema(PARTIAL_DDL).parquet(partials_root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        partials = spark.createDataFrame([], PARTIAL_DDL)
-    first = partials.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        return landing_report(spark.createDataFrame([], PARTIAL_DDL))
+    first = finished.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     return landing_report(partials.join(first, ["epoch", "attempt"], "left_semi"))
 
 

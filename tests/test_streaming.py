@@ -32,6 +32,9 @@ def test_score_stream_restart_matches_batch(spark, sf_dir, scratch):
     land(chunks[2], source, 2)
     result = scores.score_freshness_available(spark, source, scratch + "/partials", scratch + "/ckpt")
     scores.score_freshness_available(spark, source, scratch + "/partials", scratch + "/ckpt")
+    # An attempt that was cut off: a part of the first batch under a name that sorts first.
+    part = scores.partial_landing(table.limit(3))
+    part.write.parquet(f"{scores.epoch_path(scratch + '/partials', 0)}/attempt=a0")
     assert spark_rows(scores.read_report(spark, scratch + "/partials")) == spark_rows(result)
     assert spark_rows(result) == spark_rows(score_stats.score_freshness_by_day(table))
 
