@@ -2,8 +2,8 @@
 
 Every text is reduced to a few counts. Texts that are too short or mostly
 repetition fail at once. The others are compared with their own language and
-source: a minimum-covariance-determinant (MCD) estimate describes the bulk of
-each such pool, and a text whose statistics lie too far from it, by
+source, or with a wider pool where these have few documents: a
+minimum-covariance-determinant (MCD) estimate describes the bulk of each pool, and a text whose statistics lie too far from it, by
 Mahalanobis distance, is rejected.
 """
 
@@ -24,7 +24,8 @@ from audience_engine.llm.common import read_table, stored
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-#: A language and source with fewer documents joins the pool of its language.
+#: A language and source with fewer documents is compared with its whole language, and
+#: a language with fewer documents with all documents.
 LEAST_POOL = 200
 #: The MCD is searched in random blocks of about this many documents, and the
 #: blocks' chosen halves are pooled.
@@ -153,8 +154,8 @@ def _block_sums(rows: pd.DataFrame) -> pd.DataFrame:
     x = rows[FEATURES].to_numpy(float)
     x = x[smallest_determinant(x)]
     sums = [len(x), *x.sum(0), *[float(x[:, i] @ x[:, j]) for i, j in _pairs()]]
-    keys = rows.iloc[0][["pool_lang", "pool_source", "own"]]
-    return pd.DataFrame([[*keys, *sums]], columns=["pool_lang", "pool_source", "own", *SUMS])
+    keys = ["kind", "lang", "source"]
+    return pd.DataFrame([[*rows.iloc[0][keys], *sums]], columns=[*keys, *SUMS])
 
 
 @F.pandas_udf(T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("centre", "inverse")]))
@@ -174,41 +175,64 @@ def _shape(*sums: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["centre", "inverse"])
 
 
+def _pools(rows: DataFrame) -> DataFrame:
+    """For every language and source, the pool it is ``judged_by`` and those it ``shapes``."""
+    groups = rows.groupBy(F.col("lang").alias("pool_lang"), F.col("source").alias("group_source")).agg(
+        F.count_if(~F.col("base_failed")).alias("count")
+    )
+    languages = groups.groupBy("pool_lang").agg(F.sum("count").alias("lang_count"), F.min("count").alias("least"))
+    groups = stored(
+        groups.alias("g").join(languages.alias("l"), _null_safe("g", "l", ["pool_lang"]))
+        .select("g.*", "l.lang_count", "l.least"),
+        "quality-groups",
+    )
+    pool = lambda kind, lang, source, size: F.struct(
+        F.lit(kind).alias("kind"), lang.cast("string").alias("lang"), source.cast("string").alias("source"),
+        size.cast("long").alias("size"),
+    )
+    none = F.lit(None)
+    own = F.when(
+        F.col("count") >= LEAST_POOL, pool("source", F.col("pool_lang"), F.col("group_source"), F.col("count"))
+    )
+    language = F.when(
+        F.col("pool_lang").isNotNull() & (F.col("lang_count") >= LEAST_POOL) & (F.col("least") < LEAST_POOL),
+        pool("language", F.col("pool_lang"), none, F.col("lang_count")),
+    )
+    total, needed = groups.agg(F.sum("count"), F.bool_or(own.isNull() & language.isNull())).first()
+    everything = F.when(F.lit(bool(needed)), pool("all", none, none, F.lit(total)))
+    return groups.select(
+        "pool_lang", "group_source", F.coalesce(own, language, everything).alias("judged_by"),
+        F.array_compact(F.array(own, language, everything)).alias("shapes"),
+    )
+
+
 def pool_shapes(rows: DataFrame) -> DataFrame:
     """Centre and inverse covariance for every language and source of ``rows``.
 
-    ``rows`` has lang, source, the counts and base_failed. Languages and sources with too
-    few documents share the shape of their language, and have none if all of these together
-    are too few.
+    ``rows`` has lang, source, the counts and base_failed. A language and source with too
+    few documents has the shape of its whole language, and that of all documents if the
+    language has too few as well or is null.
     """
-    own = F.col("count") >= LEAST_POOL
-    groups = (
-        rows.where(~F.col("base_failed")).groupBy("lang", "source").count()
-        .select(
-            F.col("lang").alias("pool_lang"), F.col("source").alias("group_source"), "count",
-            own.alias("own"), F.when(own, F.col("source")).alias("pool_source"),
-        )
-    )
-    key = ["pool_lang", "pool_source", "own"]
-    sizes = groups.groupBy(*key).agg(F.sum("count").alias("size"))
-    same_pool = _null_safe("g", "s", key)
-    pools = stored(groups.alias("g").join(sizes.alias("s"), same_pool).select("g.*", "s.size"), "quality-pools")
+    pools = stored(_pools(rows), "quality-pools")
+    key = ["kind", "lang", "source"]
     sound = rows.where(~F.col("base_failed")).withColumn("row", F.monotonically_increasing_id())
     blocks = (
-        sound.join(pools.where(F.col("size") >= LEAST_POOL), _in_pool())
+        sound.join(pools, _in_pool())
+        .select("row", *[c.alias(name) for name, c in _features().items()], F.explode("shapes").alias("pool"))
         .select(
-            *key, *[c.alias(name) for name, c in _features().items()],
-            F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / BLOCK_ROWS)).alias("block"),
+            *[f"pool.{k}" for k in key], *FEATURES,
+            F.pmod(F.xxhash64("row"), F.ceil(F.col("pool.size") / BLOCK_ROWS)).alias("block"),
         )
     )
-    types = "pool_lang string, pool_source string, own boolean, " + ", ".join(f"{c} double" for c in SUMS)
+    types = "kind string, lang string, source string, " + ", ".join(f"{c} double" for c in SUMS)
     shapes = (
         blocks.groupBy(*key, "block").applyInPandas(_block_sums, types)
         .groupBy(*key).agg(*[F.sum(c).alias(c) for c in SUMS])
         .select(*key, _shape(*SUMS).alias("shape"))
     )
+    judged_by = pools.select("pool_lang", "group_source", "judged_by.*")
     return stored(
-        pools.alias("p").join(shapes.alias("s"), _null_safe("p", "s", key))
+        judged_by.alias("p").join(shapes.alias("s"), _null_safe("p", "s", key))
         .select("p.pool_lang", "p.group_source", "s.shape.*"),
         "quality-shapes",
     )
@@ -217,7 +241,7 @@ def pool_shapes(rows: DataFrame) -> DataFrame:
 def judge(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """``rows`` with ``distance`` from their pool's centre and ``kept``.
 
-    Without a shape the distance is null, and only the base rules decide.
+    The distance is null only where no document at all passes the base rules.
     """
     off = [c - F.col("centre")[i] for i, c in enumerate(_features().values())]
     p = len(FEATURES)
@@ -225,7 +249,7 @@ def judge(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     return rows.join(shapes, _in_pool(), "left").select(
         *rows.columns,
         distance.alias("distance"),
-        (~F.col("base_failed") & F.coalesce(distance <= MOST_DISTANCE, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & (distance <= MOST_DISTANCE)).alias("kept"),
     )
 
 

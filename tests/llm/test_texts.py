@@ -143,7 +143,21 @@ def test_outliers_of_a_pool_are_rejected(spark):
     assert kept == set(range(300))
 
 
-def test_small_pools_follow_the_base_rules_alone(spark):
+def test_outliers_of_small_groups_are_rejected(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    sound = lambda: " ".join(word() for _ in range(rng.randrange(60, 200)))
+    junk = lambda: " ".join(word() + "###" for _ in range(100))
+    groups = [("xx", "large", 250), ("xx", "small", 20), ("yy", "s", 20), (None, None, 5)]
+    rows = [(lang, source, text()) for lang, source, n in groups for text in [sound] * n + [junk] * 2]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string")
+    for part in (docs, docs.where("lang = 'yy'")):
+        kept = quality.sound_documents(spark, part, "").collect()
+        assert len(kept) == part.where("text not like '%#%'").count()
+        assert not any("#" in r.text for r in kept)
+
+
+def test_a_lone_document_is_kept(spark):
     docs = docs_of(spark, [" ".join(map(str, range(60))), "short", None], source=None)
     assert [r.doc_id for r in quality.sound_documents(spark, docs, "").collect()] == [0]
 
