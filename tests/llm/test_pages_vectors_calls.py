@@ -42,6 +42,17 @@ def test_shared_lines_go_and_articles_stay(spark):
     assert "First" in texts[1] and "Second" in texts[2]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    plain = "<body><div>Welcome to us</div><p>{}</p><div>All rights</div>"
+    urls = ["a.org/x/1", "a.org/x/1?again", "a.org/x/1", "a.org/z", "b.org/", "b.org/?again"]
+    rows = [(i, f"http://{url}", plain.format("First")) for i, url in enumerate(urls)]
+    rows.append((9, "http://a.org/x/2", plain.format("Second")))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert [texts[i] for i in (0, 1, 2, 3, 9)] == ["First"] * 4 + ["Second"]
+    assert texts[4] == texts[5] == "Welcome to us\n\nFirst\n\nAll rights"
+
+
 def test_archives_store_equal_payloads_once(spark):
     odd = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"
     rows = [(1, "u", "same"), (2, "u\r\nx", "same"), (3, "u", odd), (4, None, None), (5, "u", ""), (3, "u", odd)]
