@@ -53,6 +53,19 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts[4] == texts[5] == "Welcome to us\n\nFirst\n\nAll rights"
 
 
+def test_pages_are_compared_across_partitions(spark):
+    plain = "<body><div>Welcome to us</div><p>Text {}</p><div>All rights</div>"
+    rows = [(i, f"http://a.org/{i}", plain.format(i)) for i in range(8)]
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        found = main_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()
+    finally:
+        spark.conf.set(merged, before)
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(8)}
+
+
 def test_archives_store_equal_payloads_once(spark):
     odd = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"
     rows = [(1, "u", "same"), (2, "u\r\nx", "same"), (3, "u", odd), (4, None, None), (5, "u", ""), (3, "u", odd)]
