@@ -63,6 +63,7 @@ def learn_profiles(docs: DataFrame) -> list[Profile]:
     rows = (
         known.where(F.pmod(drawn, F.lit(steps)) < share[F.col("lang")])
         .select("lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .dropDuplicates(["lang", "drawn"])
         .collect()
     )
     texts: dict[str, dict[str, None]] = {lang: {} for lang in counts}

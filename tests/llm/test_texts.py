@@ -174,6 +174,19 @@ def test_language_of_unseen_texts(spark):
     assert [r.language.rejected for r in found] == [False, False, True, True, True, True]
 
 
+def test_copies_are_left_out_before_the_sample_is_collected(spark, monkeypatch):
+    rows = [("the same text", "xx")] * 300 + [("another text", "xx"), ("the same text", "yy")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    collected, frame = [], type(docs)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    profiles = language_id.learn_profiles(docs)
+    assert {p.lang: set(p.sample.decode().split("\n")) for p in profiles} == {
+        "xx": {"the same text", "another text"}, "yy": {"the same text"},
+    }
+    assert max(map(len, collected)) == 3
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(5)
     line = lambda: " ".join(rng.choice("red blue green house tree road".split()) for _ in range(8)) + "."
