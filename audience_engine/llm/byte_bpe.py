@@ -27,7 +27,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LEAF_CHARS = 32_768
+LEAF_CHARS = 1024
 FIRST_WINDOW = 64
 SEAM = re.compile(r"(?<=\S)[ \t\r\n]")
 

@@ -8,7 +8,6 @@ ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,7 +32,6 @@ LEVEL = 6
 LEAST_MARGIN = 0.01
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 RESULT = "lang string, score double, rejected boolean"
 
@@ -85,7 +83,7 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
 
 def classify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> dict:
     """The language that compresses ``text`` best; ties go to the more frequent language."""
-    if not text or not compressors or not LETTER.search(text):
+    if not text or not compressors or not any(map(str.isalpha, text)):
         return {"lang": UNDETERMINED, "score": 0.0, "rejected": True}
     data = f" {text.lower()} ".encode("utf-8", "replace")
     sizes = [

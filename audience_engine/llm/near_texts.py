@@ -33,12 +33,16 @@ LEAST_PERCENT = 80
 #: The longest extension of a prefix, in shared shingles asked for.
 MOST_MATCHES = 4
 #: Shingles that are counted together for signs of being frequent.
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 300_000
 #: The most frequent shingles whose counts are sent to every task. The others count as rare,
 #: which costs time where it is wrong but loses nothing.
 MOST_FREQUENT = 500_000
+#: Counts from this on are not told apart when the most frequent shingles are chosen.
+MOST_COUNTED = 100_000
+#: A shingle in at most this many prefixes has their sets compared at once.
+FEW_SETS = 200
 #: Values in a batch of prefix rows.
-BATCH_ROWS = 200_000
+BATCH_ROWS = 50_000
 
 FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
@@ -93,9 +97,9 @@ def _described(docs: DataFrame) -> DataFrame:
     A shingle in more documents than there are counted parts repeats in one of them, so
     everything frequent is found.
     """
-    columns = ["doc_id", "signature", "n_shingles", "parity", "shingle", "found"]
+    columns = ["doc_id", "key", "signature", "n_shingles", "parity", "shingle", "found"]
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, signature long, n_shingles long, parity binary, shingle long, found long"
+    schema = f"doc_id {doc_type}, key long, signature long, n_shingles long, parity binary, shingle long, found long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -105,14 +109,14 @@ def _described(docs: DataFrame) -> DataFrame:
         def repeated(kind: pa.DataType) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(parts), return_counts=True)
             values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
-            empty = [pa.nulls(len(values), t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
+            empty = [pa.nulls(len(values), t) for t in (kind, *[pa.int64()] * 3, pa.binary())]
             return pa.RecordBatch.from_arrays([*empty, pa.array(values), pa.array(counts)], columns)
 
         kind = None
         for batch in batches:
             kind = batch.column(0).type
             signatures, sizes, parities = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 found = shingles(text.as_py())
                 signatures.append(signature(found))
                 sizes.append(len(found))
@@ -126,14 +130,14 @@ def _described(docs: DataFrame) -> DataFrame:
                     parts, waiting, seen = [], 0, set()
             none = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(signatures, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column(0), batch.column(1), pa.array(signatures, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(parities, pa.binary()), none, none],
                 columns,
             )
         if parts:
             yield repeated(kind)
 
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    return docs.select("doc_id", "key", "text").mapInArrow(describe, schema)
 
 
 def _frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -142,13 +146,17 @@ def _frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         described.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("found").alias("found")),
         "shingle-counts",
     )
-    least, total = 2, 0
     # Counts of one size are few next to the shingles that have them.
-    for row in counts.groupBy(F.least("found", F.lit(100_000)).alias("found")).count().orderBy(F.desc("found")).collect():
+    sizes = counts.groupBy(F.least("found", F.lit(MOST_COUNTED)).alias("found")).count()
+    least, total = 2, 0
+    for row in sizes.orderBy(F.desc("found")).collect():
         total += row["count"]
         if total > MOST_FREQUENT:
             least = row["found"] + 1
             break
+    if least > MOST_COUNTED:  # too many of the largest counts alone
+        counts = counts.where(F.col("found") >= MOST_COUNTED).orderBy(F.desc("found"), "shingle").limit(MOST_FREQUENT)
+        least = MOST_COUNTED
     rows = counts.where(F.col("found") >= least).toArrow()
     values = rows.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(values)
@@ -286,7 +294,8 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """All candidates from different components.
 
     A similar pair shares as many shingles as the shorter prefix asks for, all of them
-    before the places where too little of either set is left.
+    before the places where too little of either set is left. Many sets have a frequent shingle
+    at the same place. For such shingles, places are compared before sets are.
     """
     grouped = stored(
         shared.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
@@ -294,29 +303,38 @@ def _crossing_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
         "grouped-prefixes",
     )
     mixed = stored(
-        grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high").select("shingle"),
+        grouped.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
+        .where("low < high").select("shingle", (F.col("sets") > FEW_SETS).alias("many")),
         "mixed-shingles",
     )
     rows = stored(grouped.join(mixed, "shingle"), "crossing-prefixes")
+    few, many = rows.where(~F.col("many")), rows.where("many")
     matches = F.least("a.matches", "b.matches")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    reachable = _sizes_fit() & (rest + matches > _needed())
+    place = ["size", "place", "matches"]
+    places = many.select("shingle", *place).distinct()
+    possible = places.alias("a").join(places.alias("b"), "shingle").where(reachable).select(
+        "shingle", *[F.col(f"a.{c}") for c in place], F.struct(*[f"b.{c}" for c in place]).alias("other"),
+        matches.alias("asked"),
+    )
+    left = many.join(possible, ["shingle", *place])
+    right = many.withColumn("other", F.struct(*place))
+    different = (F.col("a.signature") < F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
+    pair = [F.col("a.signature").alias("a"), F.col("b.signature").alias("b")]
     return (
-        rows.alias("a").join(rows.alias("b"), "shingle")
-        .where(
-            (F.col("a.signature") < F.col("b.signature")) & (F.col("a.component") != F.col("b.component"))
-            & _sizes_fit() & (rest + matches > _needed())
-        )
-        .groupBy(F.col("a.signature").alias("a"), F.col("b.signature").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(matches).alias("least"))
+        few.alias("a").join(few.alias("b"), "shingle").where(different & reachable).select(*pair, matches.alias("asked"))
+        .union(left.alias("a").join(right.alias("b"), ["shingle", "other"]).where(different).select(*pair, "asked"))
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("asked").alias("least"))
         .where("shared >= least").select("a", "b")
     )
 
 
 def _different_sets(described: DataFrame) -> DataFrame:
-    """Size, parity and a document of every set that is not empty."""
+    """Size, parity and the key of a document of every set that is not empty."""
     return described.where("n_shingles > 0").groupBy("signature").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("parity").alias("parity")
+        F.min("key").alias("key"), F.min("n_shingles").alias("size"), F.min("parity").alias("parity")
     )
 
 
@@ -341,11 +359,11 @@ def _promising(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The texts of the sets in ``pairs``, one for each. Compressed texts are a third of their hashes."""
     wanted = pairs.select(F.col("a").alias("signature")).union(pairs.select("b")).distinct()
-    ids = stored(sets.join(wanted, "signature").select("doc_id", "signature"), "compared-documents")
+    keys = stored(sets.join(wanted, "signature").select("key", "signature"), "compared-documents")
 
     @F.arrow_udf("binary")
     def compressed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        """Null for another text under the same doc_id."""
+        """Null for another text under the same key."""
         for texts, signatures in batches:
             packed = [
                 zstandard.compress(t.as_py().encode("utf-8", "surrogatepass"))
@@ -354,9 +372,9 @@ def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             ]
             yield pa.array(packed, pa.binary())
 
-    texts = only_possible(docs.select("doc_id", "text"), ids, "doc_id")
+    texts = only_possible(docs.select("key", "text"), keys, "key")
     return (
-        texts.join(ids, "doc_id").select("signature", compressed("text", "signature").alias("text"))
+        texts.join(keys, "key").select("signature", compressed("text", "signature").alias("text"))
         .where(F.col("text").isNotNull())
     )
 
@@ -389,8 +407,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text. Words are split at ASCII white space and A to Z count as
     lower case. Documents with equal sets are linked too. Null texts and texts without words
     have an empty set and are a component of their own. A component is named by its
-    smallest doc_id. Repeated rows are returned as often as they occur.
+    smallest doc_id. Documents without a doc_id link others, too. Repeated rows are returned as
+    often as they occur.
     """
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    docs = docs.select("doc_id", "text", own.alias("key"))
     described = stored(_described(docs), "described-texts")
     rows = described.where(F.col("n_shingles").isNotNull()).select("doc_id", "signature", "n_shingles")
     shared = stored(_shared(_prefixes(docs, *_frequent(described))), "shared-prefixes")

@@ -218,3 +218,33 @@ def test_base32_digest(spark, text):
 
     found = spark.range(1).select(base32_sha1(F.lit(text).cast("binary"))).first()[0]
     assert found == base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+
+
+def test_near_texts_link_through_documents_without_an_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = lambda *changed: " ".join("new" if i in changed else w for i, w in enumerate(words))
+    rows = [(1, near(0)), (None, near(59)), (2, near(59, 30)), (None, "alone"), (None, None)]
+    found = near_texts.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 1), (1, 1), (2, 1)]
+
+
+def test_frequent_shingles_stay_bounded_when_many_are_equally_frequent(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "MOST_FREQUENT", 5)
+    monkeypatch.setattr(near_texts, "MOST_COUNTED", 3)
+    rows = [(None, i, 4 + i // 20) for i in range(40)] + [(1, None, None)]
+    values, counts = near_texts._frequent(spark.createDataFrame(rows, "doc_id long, shingle long, found long"))
+    assert values.tolist() == [20, 21, 22, 23, 24] and counts.tolist() == [5] * 5
+
+
+def test_texts_of_one_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "FEW_SETS", 3)
+    words = "the quick brown fox jumps over the lazy dog at".split()
+    texts = [" ".join(words[: 7 + i % 4] + [f"x{i}"]) for i in range(60)] + [" ".join([*words, f"x{i}", "now"]) for i in range(20)]
+    found = near_texts.near_duplicate_groups(docs_of(spark, texts)).collect()
+    assert sorted(map(tuple, found)) == brute_groups(texts)
+
+
+def test_number_signs_are_not_letters():
+    profiles = [("en", language_id._compressor(b"the words of a text"))]
+    found = [language_id.classify(t, profiles)["lang"] for t in ("²", "½ ①", "Ⅷ", "_ 12", "é", "1 a")]
+    assert found == ["und"] * 4 + ["en"] * 2
