@@ -106,6 +106,36 @@ def profile_starts(profiles: DataFrame, *, channel: str = "sms", status: str = "
     return base.select("renter_id", F.greatest(login_ok, dnd_ok).alias("p_start"))
 
 
+def audience_ranges(profiles: DataFrame, activity: DataFrame, suppression: DataFrame, first: dt.date, last: dt.date,
+                    *, channel: str = "sms", lookback_days: int = 90, min_events: int = 3,
+                    dormant_days: int = 30) -> DataFrame:
+    """``renter_id, o_start, o_end``: the run dates on which each profile row is in the audience."""
+    ranges = search_ranges(activity, first, last, lookback_days=lookback_days, min_events=min_events)
+    starts = suppress(profile_starts(profiles, channel=channel, dormant_days=dormant_days), suppression)
+    return (
+        starts.join(ranges, "renter_id")
+        .select("renter_id", F.greatest("p_start", "r_start").alias("o_start"), F.col("r_end").alias("o_end"))
+        .where(F.col("o_start") <= F.col("o_end"))
+    )
+
+
+def scored_members(ranges: DataFrame, scores: DataFrame, first: dt.date, last: dt.date, threshold: float) -> DataFrame:
+    """``run_date, renter_id`` of every scored audience row from ``first`` to ``last``."""
+    day_scores = scores.where(
+        date_range_if_present(scores, "score_date", first, last)
+        & (F.col("scored_at") >= ts_lit(midnight(first)))
+        & (F.col("scored_at") < ts_lit(midnight(last + dt.timedelta(days=1))))
+        & F.col("renter_id").isNotNull()
+    ).select(*SCORE_COLUMNS, utc_date("scored_at").alias("run_date"))
+    latest = latest_per_key(day_scores, ["renter_id", "run_date"]).where(
+        usable_score(P) & (F.col(P) >= F.lit(float(threshold)))
+    ).select("renter_id", "run_date")
+    return (
+        ranges.join(latest, "renter_id").where(F.col("run_date").between(F.col("o_start"), F.col("o_end")))
+        .select("run_date", "renter_id")
+    )
+
+
 def audience_size_backfill(
     profiles: DataFrame,
     activity: DataFrame,
@@ -126,13 +156,8 @@ def audience_size_backfill(
     if l_ < f:
         raise ValueError("last date is before first date")
     spark = profiles.sparkSession
-    ranges = search_ranges(activity, f, l_, lookback_days=lookback_days, min_events=min_events)
-    starts = suppress(profile_starts(profiles, channel=channel, dormant_days=dormant_days), suppression)
-    overlap = (
-        starts.join(ranges, "renter_id")
-        .select("renter_id", F.greatest("p_start", "r_start").alias("o_start"), F.col("r_end").alias("o_end"))
-        .where(F.col("o_start") <= F.col("o_end"))
-    )
+    overlap = audience_ranges(profiles, activity, suppression, f, l_, channel=channel, lookback_days=lookback_days,
+                              min_events=min_events, dormant_days=dormant_days)
     steps = overlap.select(
         F.explode(F.array(
             F.struct(F.col("o_start").alias("point"), F.lit(1).alias("delta")),
@@ -144,20 +169,8 @@ def audience_size_backfill(
     audience_rows = days.join(steps, "run_date", "left").select(
         "run_date", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("audience_rows")
     )
-    day_scores = scores.where(
-        date_range_if_present(scores, "score_date", f, l_)
-        & (F.col("scored_at") >= ts_lit(midnight(f)))
-        & (F.col("scored_at") < ts_lit(midnight(l_ + dt.timedelta(days=1))))
-        & F.col("renter_id").isNotNull()
-    ).select(*SCORE_COLUMNS, utc_date("scored_at").alias("_day"))
-    latest = latest_per_key(day_scores, ["renter_id", "_day"]).where(
-        usable_score(P) & (F.col(P) >= F.lit(float(threshold)))
-    ).select("renter_id", "_day")
-    scored = (
-        overlap.join(latest, "renter_id")
-        .where(F.col("_day").between(F.col("o_start"), F.col("o_end")))
-        .groupBy(F.col("_day").alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("scored_rows"))
+    scored = scored_members(overlap, scores, f, l_, threshold).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("scored_rows")
     )
     return audience_rows.join(scored, "run_date", "left").select(
         "run_date", "audience_rows", F.coalesce("scored_rows", F.lit(0)).cast("bigint").alias("scored_rows")

@@ -17,6 +17,9 @@ sent. A retried task skips the recorded batches, and a later run counts them too
 crash repeats at most the call that each sending task had open. The idempotency key (a
 hash of the campaign and the batch's ids) lets a provider drop such a repeat. The delivery
 log and the batch log are written from these records. Speculative execution must be off.
+
+Once ``halt_after`` batches in a row fail, whichever tasks sent them, all tasks stop and the other
+batches stay pending. The tasks also stop when another run has taken over the campaign.
 """
 
 from __future__ import annotations
@@ -31,11 +34,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.executor import ship_by_value
+from audience_engine.operators.claims import Claim
 from audience_engine.schemas import TABLE_DDL
+from audience_engine.sources.shared_files import open_storage, qualified, write_whole
 
 ship_by_value(__name__)
 
@@ -53,6 +59,10 @@ RECORD_DDL = (
     "response_body STRING, sent_at BIGINT"
 )
 FINISHED = "_finished"
+HALTED = "_halted"
+OUTCOMES = "_outcomes"
+#: Failed batches in a row after which sending stops.
+HALT_AFTER = 5
 
 
 @dataclasses.dataclass(frozen=True)
@@ -132,43 +142,42 @@ def batch_number(run_id: str, attempt: str, batch_index: int) -> int:
     return int.from_bytes(digest[:8], "big") >> 1
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme of its storage, as the executors need it."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
-
-
-def open_storage(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified path, and the path in it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def write_whole(storage: fs.FileSystem, path: str, data: bytes) -> None:
-    """Write a file that readers see whole or not at all. Names with a dot in front are ignored."""
-    folder, name = path.rsplit("/", 1)
-    with storage.open_output_stream(f"{folder}/.{name}.part") as out:
-        out.write(data)
-    storage.move(f"{folder}/.{name}.part", path)
-
-
 def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_id: str, run_date: dt.date,
                       policy: RetryPolicy, seconds_between_calls: float = 0.0,
-                      sleep: Callable[[float], None] | None = None, seed: int | None = None):
+                      sleep: Callable[[float], None] | None = None, seed: int | None = None,
+                      halt_after: int = HALT_AFTER, claim: Claim | None = None):
     """The function given to ``mapInPandas``: sends batches, records each in the folder
     ``records``, and returns their numbers."""
 
+    def exists(storage: fs.FileSystem, path: str) -> bool:
+        return storage.get_file_info(path).type != fs.FileType.NotFound
+
+    def provider_is_down(storage: fs.FileSystem, folder: str, own: list[list]) -> bool:
+        """Whether the last batches of all tasks failed. Each task keeps its latest outcomes in a file."""
+        write_whole(storage, f"{folder}/{OUTCOMES}/{TaskContext.get().partitionId()}", json.dumps(own).encode())
+        if own[-1][1]:
+            return False
+        latest = []
+        for file in storage.get_file_info(fs.FileSelector(f"{folder}/{OUTCOMES}")):
+            if not file.base_name.startswith("."):
+                with storage.open_input_stream(file.path) as outcomes:
+                    latest += json.loads(outcomes.read())
+        latest = sorted(latest)[-halt_after:]
+        return len(latest) == halt_after and not any(ok for _, ok in latest)
+
     def send_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rng = random.Random(seed)
         wait = sleep or time.sleep
         storage, folder = open_storage(records)
         next_call = time.monotonic()
+        outcomes: list[list] = []
         for frame in frames:
             for batch_index, recipients in zip(frame["batch_id"], frame["recipients"]):
                 path = f"{folder}/batch-{batch_index:010d}.json"
-                if storage.get_file_info(path).type != fs.FileType.NotFound:
+                if exists(storage, path):
                     continue
+                if exists(storage, f"{folder}/{HALTED}") or (claim and not claim.held()):
+                    return
                 people = [dict(r) for r in recipients]
                 ids = [p.get("renter_id") for p in people]
                 if (early := next_call - time.monotonic()) > 0:
@@ -182,6 +191,9 @@ def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_
                     "recipients": ids, **result,
                 }
                 write_whole(storage, path, json.dumps(record).encode())
+                outcomes = [*outcomes, [result["sent_at"], result["ok"]]][-halt_after:]
+                if provider_is_down(storage, folder, outcomes):
+                    write_whole(storage, f"{folder}/{HALTED}", b"")
             yield frame[["batch_id"]]
 
     return send_partition
@@ -195,25 +207,29 @@ def check_no_speculation(spark: SparkSession) -> None:
 def send_batches(payloads: DataFrame, send_batch: Callable, records: str, *, campaign_id: str,
                  run_id: str, run_date: dt.date, policy: RetryPolicy = RetryPolicy(),
                  concurrency: int = 4, calls_per_second: float = 50.0,
-                 sleep: Callable[[float], None] | None = None, seed: int | None = None) -> None:
-    """Send ``payloads`` and record every batch in the folder ``records``.
+                 sleep: Callable[[float], None] | None = None, seed: int | None = None,
+                 halt_after: int = HALT_AFTER, claim: Claim | None = None) -> bool:
+    """Send ``payloads`` and record every batch in the folder ``records``. Returns whether all
+    were sent: false if the provider is down or another run took over.
 
     Batches are dealt in turn to ``concurrency`` tasks, each sending its own in order.
     Together they start at most ``calls_per_second`` batches; retries wait longer.
     """
     spark = payloads.sparkSession
     check_no_speculation(spark)
-    if concurrency < 1 or calls_per_second <= 0:
-        raise ValueError("concurrency and calls_per_second must be positive")
+    if concurrency < 1 or calls_per_second <= 0 or halt_after < 1:
+        raise ValueError("concurrency, calls_per_second and halt_after must be positive")
     records = qualified(spark, records)
     storage, folder = open_storage(records)
-    storage.create_dir(folder, recursive=True)
+    storage.create_dir(f"{folder}/{OUTCOMES}", recursive=True)
     fn = make_batch_sender(send_batch, records, campaign_id, run_id, run_date, policy,
-                           concurrency / calls_per_second, sleep, seed)
+                           concurrency / calls_per_second, sleep, seed, halt_after, claim)
     dealt = payloads.select("batch_id", "recipients").repartitionById(
         concurrency, (F.col("batch_id") % concurrency).cast("int"))
     dealt.sortWithinPartitions("batch_id").mapInPandas(fn, "batch_id BIGINT").write.format("noop").mode(
         "overwrite").save()
+    halted = storage.get_file_info(f"{folder}/{HALTED}").type != fs.FileType.NotFound
+    return not halted and (claim is None or claim.held())
 
 
 def unfinished(spark: SparkSession, root: str) -> list[str]:

@@ -4,12 +4,14 @@ The ledger is an append-only Parquet table of ``(campaign_id, renter_id)``
 partitioned by campaign, so planning one campaign reads only its partition.
 Appends are anti-joined against what is stored, so a rerun adds nothing and
 the ledger never loses a pair. Only successful sends enter it: failed
-recipients are tried again on a later run. One writer per campaign at a time
-is assumed, since Parquet tables have no transactional ``MERGE``.
+recipients are tried again on a later run. Different campaigns may be written
+at the same time, but each by one writer, which its claim makes sure of.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,28 @@ def record_sent(spark: SparkSession, path: str, pairs: DataFrame, campaign_id: s
     if campaign_id is not None:
         candidates = candidates.where(F.col("campaign_id") == F.lit(campaign_id))
     fresh = candidates.distinct().join(existing, KEYS, "left_anti")
-    fresh.repartition("campaign_id", "renter_id").write.mode("append").partitionBy("campaign_id").parquet(path)
+    if campaign_id is None:
+        fresh.repartition("campaign_id", "renter_id").write.mode("append").partitionBy("campaign_id").parquet(path)
+    else:  # its own folder, since writers of one folder would remove each other's unfinished files
+        fresh.select("renter_id").write.mode("append").parquet(f"{path}/campaign_id={quote(campaign_id, safe='')}")
     return read_ledger(spark, path, campaign_id)
 
 
+def contact_traces(recorded: DataFrame, message_log: DataFrame, provider_export: DataFrame) -> DataFrame:
+    """Every pair that left a trace of a contact, and where.
+
+    Columns: ``campaign_id, renter_id, in_ledger, in_message_log, in_provider_export``. The
+    provider accepted every message that it or we have a record of, whatever became of it.
+    """
+    sources = {"in_ledger": recorded, "in_message_log": message_log, "in_provider_export": provider_export}
+    parts = [
+        df.where(F.col("renter_id").isNotNull()).select(*KEYS, *[F.lit(c == name).alias(c) for c in sources])
+        for name, df in sources.items()
+    ]
+    traces = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return traces.groupBy(*KEYS).agg(*[F.bool_or(c).alias(c) for c in sources])
+
+
 def export_ledger(ledger: DataFrame) -> DataFrame:
     """One JSON ledger document per campaign with its sorted distinct ids.
 

@@ -127,8 +127,10 @@ def plan_sends(
     batch_size: int = 100,
     dedupe: bool = True,
     num_ranges: int | None = None,
+    probe: bool = False,
 ) -> DataFrame:
-    """Label ``recipients`` and number the pending ones into ordered batches.
+    """Label ``recipients`` and number the pending ones into ordered batches. With ``probe``,
+    the first recipient is a batch of their own.
 
     Returns the input columns plus ``disposition``, ``send_rank`` and
     ``batch_id`` (both NULL unless pending). ``order`` is the send order; it is
@@ -139,7 +141,8 @@ def plan_sends(
     labelled = label_recipients(recipients, ledger_ids, order, dedupe=dedupe)
     pending = F.col("disposition") == "pending"
     ranked = rank_in_order(labelled, [pending.desc()] + order, num_ranges, counted=pending)
-    return ranked.withColumn("batch_id", F.floor(F.col("send_rank") / F.lit(batch_size)).cast("bigint"))
+    place = F.col("send_rank") + (batch_size - 1 if probe else 0)
+    return ranked.withColumn("batch_id", F.floor(place / F.lit(batch_size)).cast("bigint"))
 
 
 def batch_payloads(plan: DataFrame, campaign_id: str,

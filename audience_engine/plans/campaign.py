@@ -14,9 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.functions.time import as_date
 from audience_engine.operators import delivery, ledger, planning, reports, snapshots
+from audience_engine.operators.backfill import audience_ranges, scored_members
+from audience_engine.operators.recipient_report import merge_log
+from audience_engine.operators.replay import replay_campaign
 from audience_engine.plans import runs
-from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _scored, _tables
+from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _audience, _scored, _tables
 from audience_engine.sources.ledger_files import checked_documents, import_ledger
 from audience_engine.sources.tables import Tables
 from audience_engine.sources.workspace import new_work_dir
@@ -26,12 +30,16 @@ SHADOW_CAMPAIGN = "winback_sms_v3_shadow"
 PLAN_COLUMNS = ["renter_id", "predicted_conversion_probability", "disposition", "batch_id"]
 
 
-def known_sends(t: Tables) -> DataFrame:
-    """Every ``(campaign_id, renter_id)`` already sent: logged successes plus
-    the pairs of valid legacy ledger documents. Before a first run neither
-    table need exist."""
+def known_sends(t: Tables, campaign_id: str | None = None) -> DataFrame:
+    """Every ``(campaign_id, renter_id)`` already sent, or those of one campaign:
+    logged successes plus the pairs of valid legacy ledger documents. Before a
+    first run neither table need exist."""
+    log = t.or_empty("delivery_log")
     legacy, _ = import_ledger(t.or_empty("sent_ledger_docs"))
-    return ledger.sent_pairs(t.or_empty("delivery_log")).unionByName(legacy).distinct()
+    if campaign_id is not None:
+        mine = F.col("campaign_id") == F.lit(campaign_id)
+        log, legacy = log.where(mine), legacy.where(mine)
+    return ledger.sent_pairs(log).unionByName(legacy).distinct()
 
 
 def audience_snapshot(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAULT_CAMPAIGN,
@@ -48,7 +56,7 @@ def audience_snapshot(spark: SparkSession, tables_dir: str, campaign_id: str = D
 def _saved_plan(spark: SparkSession, t: Tables, campaign_id: str, run_date, threshold: float,
                 batch_size: int) -> DataFrame:
     planning.check_batch_size(batch_size)
-    sent_ids = known_sends(t).where(F.col("campaign_id") == F.lit(campaign_id)).select("renter_id")
+    sent_ids = known_sends(t, campaign_id).select("renter_id")
     plan = planning.plan_sends(_scored(t, run_date, threshold, "sms"), sent_ids, runs.scored_order(),
                                batch_size=batch_size)
     return runs.save(plan, new_work_dir(spark, "plan_sends"))
@@ -73,8 +81,8 @@ def send_batch_payloads(spark: SparkSession, tables_dir: str, campaign_id: str =
 
 
 def seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable,
-                  state_dir: str | None) -> runs.CampaignPaths:
-    """Where a sending job keeps its ledger and log.
+                 state_dir: str | None, campaign_id: str | None = None) -> runs.CampaignPaths:
+    """Where a sending job keeps its ledger and log, with the campaign's earlier sends in it.
 
     A real client needs a lasting ``state_dir``, or the next call would contact
     the same people again. A dry run contacts nobody, so it gets a folder of its
@@ -86,7 +94,7 @@ def seeded_paths(spark: SparkSession, t: Tables, job: str, send_batch: Callable,
     if dry and state_dir:
         raise ValueError("a dry run contacts nobody and may not write to a state_dir")
     paths = runs.CampaignPaths(state_dir or new_work_dir(spark, job))
-    ledger.record_sent(spark, paths.ledger, known_sends(t))
+    ledger.record_sent(spark, paths.ledger, known_sends(t, campaign_id), campaign_id)
     return paths
 
 
@@ -97,7 +105,7 @@ def deliver_batches(spark: SparkSession, tables_dir: str, campaign_id: str = SHA
     """Send the planned batches from the executors and return the run's log:
     one row per recipient, sent, failed or skipped."""
     t = _tables(spark, tables_dir)
-    paths = seeded_paths(spark, t, "deliver_batches", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "deliver_batches", send_batch, state_dir, campaign_id)
     summary = runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                                  send_batch, paths, batch_size=batch_size, concurrency=concurrency)
     return delivery.read_log(spark, paths.run_log(summary.first()["run_id"]))
@@ -109,11 +117,27 @@ def send_campaign(spark: SparkSession, tables_dir: str, campaign_id: str = DEFAU
                   state_dir: str | None = None) -> DataFrame:
     """Plan, deliver, record the ledger and summarise one campaign's sends."""
     t = _tables(spark, tables_dir)
-    paths = seeded_paths(spark, t, "send_campaign", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "send_campaign", send_batch, state_dir, campaign_id)
     return runs.send_campaign(spark, _scored(t, run_date, threshold, "sms"), campaign_id, run_date,
                               send_batch, paths, batch_size=batch_size)
 
 
+def guarded_campaign_run(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW_CAMPAIGN,
+                         run_date=DEFAULT_RUN_DATE, sender_for: Callable[[int], Callable] | None = None,
+                         state_dir: str | None = None, **options) -> DataFrame:
+    """Send the day's unscored audience, one run at a time, and stop while the provider is down.
+
+    ``sender_for`` gives the provider client of each try. See ``runs.guarded_run`` for the
+    ``options`` and the columns.
+    """
+    t = _tables(spark, tables_dir)
+    client = delivery.dry_run_sender if sender_for is None else sender_for
+    paths = seeded_paths(spark, t, "guarded_campaign_run", client, state_dir, campaign_id)
+    return runs.guarded_run(spark, _audience(t, run_date, "sms"), campaign_id, run_date,
+                            sender_for or (lambda _: delivery.dry_run_sender), paths,
+                            order=runs.unscored_order(), **options)
+
+
 def _history(spark: SparkSession, t: Tables, paths: runs.CampaignPaths) -> DataFrame:
     """The runs that earlier calls stored, or the given history before the first."""
     stored = runs.read_history(spark, paths.history)
@@ -126,7 +150,7 @@ def daily_reactivation_run(spark: SparkSession, tables_dir: str, campaign_id: st
                            on_stop: str = "report", state_dir: str | None = None) -> DataFrame:
     """The whole daily run for one campaign; returns its status row."""
     t = _tables(spark, tables_dir)
-    paths = seeded_paths(spark, t, "daily_reactivation_run", send_batch, state_dir)
+    paths = seeded_paths(spark, t, "daily_reactivation_run", send_batch, state_dir, campaign_id)
     return runs.daily_run(
         spark, campaign_id=campaign_id, run_date=run_date, scores=t.renter_send_scores,
         build_audience=lambda: _scored(t, run_date, threshold, "sms"), history=_history(spark, t, paths),
@@ -153,6 +177,34 @@ def record_sent_ledger(spark: SparkSession, tables_dir: str, ledger_path: str |
     return ledger.record_sent(spark, path, known_sends(t))
 
 
+def recover_sent_ledger(spark: SparkSession, tables_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Complete the sent ledger from every trace of a contact, after a crash or lost log rows;
+    return each pair with where it was found."""
+    t = _tables(spark, tables_dir)
+    path = ledger_path or new_work_dir(spark, "recover_sent_ledger")
+    traces = runs.save(ledger.contact_traces(known_sends(t), t.or_empty("message_log"), t.or_empty("provider_export")),
+                       new_work_dir(spark, "contact_traces"))
+    ledger.record_sent(spark, path, traces)
+    return traces
+
+
+def recipient_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Merge the delivery log into the reporting table of recipients; return the table."""
+    path = report_path or new_work_dir(spark, "recipient_report")
+    return merge_log(_tables(spark, tables_dir).delivery_log, path)
+
+
+def campaign_replay(spark: SparkSession, tables_dir: str, first="2025-04-01", last="2025-06-30",
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """What a new campaign's daily runs from ``first`` to ``last`` would have sent."""
+    t = _tables(spark, tables_dir)
+    f, l_ = as_date(first), as_date(last)
+    ranges = audience_ranges(t.renter_profiles, t.renter_activity, t.suppression_list, f, l_)
+    members = runs.save(scored_members(ranges, t.renter_send_scores, f, l_, threshold),
+                        new_work_dir(spark, "campaign_replay"))
+    return replay_campaign(members, f, l_)
+
+
 def export_sent_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON ledger document per campaign with sorted distinct ids."""
     return ledger.export_ledger(known_sends(_tables(spark, tables_dir)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from audience_engine.functions.columns import count_where
 from audience_engine.functions.time import as_date, date_lit
 from audience_engine.operators import delivery, gates, ledger, planning, reports, snapshots
+from audience_engine.operators.claims import Claim, claimed
 from audience_engine.operators.scoring import P
 
 def scored_order() -> list[Column]:
@@ -51,13 +52,17 @@ class CampaignPaths:
 
     @property
     def batches(self) -> str:
-        """The batch log, with the columns of ``send_batches``."""
+        """The batch log, with the columns of ``send_batches``, in a folder for each attempt of a run."""
         return f"{self.root}/send_batches"
 
     def records(self, campaign_id: str) -> str:
         """What sending tasks recorded, in a folder for each attempt of a run."""
         return f"{self.root}/batch_records/{quote(campaign_id, safe='')}"
 
+    def landing(self, campaign_id: str) -> str:
+        """Where the campaign's candidates land for the sending stream."""
+        return f"{self.root}/candidates/{quote(campaign_id, safe='')}"
+
     @property
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
@@ -66,6 +71,10 @@ class CampaignPaths:
     def history(self) -> str:
         return f"{self.root}/campaign_runs"
 
+    def claims(self, campaign_id: str) -> str:
+        """Which run of the campaign may send."""
+        return f"{self.root}/claims/{quote(campaign_id, safe='')}"
+
     def plan(self, run_id: str) -> str:
         return f"{self.root}/plans/{run_id}"
 
@@ -92,7 +101,7 @@ def settle(spark: SparkSession, paths: CampaignPaths, campaign_id: str, attempt:
     ledger.record_sent(spark, paths.ledger, ledger.sent_pairs(log), campaign_id)
     run_id = attempt.rsplit("--", 1)[0]
     log.write.mode("append").parquet(f"{paths.run_log(run_id)}/{attempt}")
-    delivery.batch_rows(records).write.mode("append").parquet(paths.batches)
+    delivery.batch_rows(records).write.mode("append").parquet(f"{paths.batches}/attempt={quote(attempt, safe='')}")
     delivery.mark_finished(spark, folder)
 
 
@@ -133,16 +142,31 @@ def send_campaign(
     run_id: str | None = None,
     sleep: Callable[[float], None] | None = None,
     dedupe: bool = True,
+    halt_after: int = delivery.HALT_AFTER,
+    probe: bool = False,
+    claim: Claim | None = None,
 ) -> DataFrame:
     """Deliver ``recipients`` for one campaign run and return its summary row.
 
     Steps: settle what a crashed run recorded; plan and save the plan; log the
     skipped rows; send the pending batches, each recorded before the next; settle
     them. A crash repeats at most the calls that were open, one for each of the
-    ``concurrency`` sending tasks. A rerun skips everyone recorded. Columns:
+    ``concurrency`` sending tasks. A rerun skips everyone recorded.
+
+    The run holds the campaign's claim, so a second one started meanwhile raises
+    ``CampaignBusy``; pass ``claim`` if the caller holds it. After ``halt_after`` failed
+    batches in a row the run is ``halted``, and the rest stays pending for the next one.
+    With ``probe``, one recipient is sent first, and the run halts if that fails. Columns:
     ``campaign_id, run_date, run_id, audience_size, total_sent, total_failed,
-    total_skipped, elapsed_seconds``.
+    total_skipped, elapsed_seconds, state, still_pending``.
     """
+    if claim is None:
+        with claimed(spark, paths.claims(campaign_id)) as own:
+            return send_campaign(
+                spark, recipients, campaign_id, run_date, send_batch, paths, order=order, batch_size=batch_size,
+                concurrency=concurrency, calls_per_second=calls_per_second, policy=policy, run_id=run_id,
+                sleep=sleep, dedupe=dedupe, halt_after=halt_after, probe=probe, claim=own,
+            )
     planning.check_batch_size(batch_size)
     started = time.perf_counter()
     d = as_date(run_date)
@@ -153,19 +177,63 @@ def send_campaign(
     sent_ids = ledger.read_ledger(spark, paths.ledger, campaign_id).select("renter_id")
     attempt = f"{run_id}--{uuid.uuid4().hex[:12]}"
     plan = planning.plan_sends(recipients, sent_ids, order or scored_order(), batch_size=batch_size,
-                               dedupe=dedupe)
+                               dedupe=dedupe, probe=probe)
     plan_path = paths.plan(f"{run_id}/{uuid.uuid4().hex}")
     plan = save(plan, plan_path)
     attempt_log = f"{paths.run_log(run_id)}/{attempt}"
     delivery.skipped_rows(plan, campaign_id, run_id, d).write.mode("errorifexists").parquet(attempt_log)
-    delivery.send_batches(planning.batch_payloads(plan, campaign_id), send_batch,
-                          f"{paths.records(campaign_id)}/{attempt}", campaign_id=campaign_id, run_id=run_id,
-                          run_date=d, policy=policy, concurrency=concurrency,
-                          calls_per_second=calls_per_second, sleep=sleep)
+    payloads = planning.batch_payloads(plan, campaign_id)
+    options = dict(campaign_id=campaign_id, run_id=run_id, run_date=d, policy=policy, sleep=sleep,
+                   calls_per_second=calls_per_second, claim=claim)
+    records = f"{paths.records(campaign_id)}/{attempt}"
+    finished = True
+    if probe:
+        finished = delivery.send_batches(payloads.where("batch_id = 0"), send_batch, records, concurrency=1,
+                                         halt_after=1, **options)
+    if finished:
+        finished = delivery.send_batches(payloads, send_batch, records, concurrency=concurrency,
+                                         halt_after=halt_after, **options)
     settle(spark, paths, campaign_id, attempt)
     summary = summarize_run(delivery.read_log(spark, attempt_log), run_id, time.perf_counter() - started)
-    return summary.select(F.lit(campaign_id).alias("campaign_id"), date_lit(d).alias("run_date"),
-                          F.lit(run_id).alias("run_id"), "*")
+    pending = plan.where(F.col("disposition") == "pending").count()
+    return summary.select(
+        F.lit(campaign_id).alias("campaign_id"), date_lit(d).alias("run_date"), F.lit(run_id).alias("run_id"),
+        *summary.columns, F.lit("finished" if finished else "halted").alias("state"),
+        (F.lit(pending) - F.col("total_sent")).alias("still_pending"),
+    )
+
+
+def guarded_run(
+    spark: SparkSession,
+    recipients: DataFrame,
+    campaign_id: str,
+    run_date: dt.date | str,
+    sender_for: Callable[[int], Callable],
+    paths: CampaignPaths,
+    *,
+    tries: int = 3,
+    wait_seconds: float = 600.0,
+    **send_options,
+) -> DataFrame:
+    """Send a campaign, and try again after the provider was down.
+
+    ``sender_for`` gives the client of each try, numbered from 1. Only a halted try is
+    followed by another, ``wait_seconds`` later, which probes with one recipient first. The
+    campaign is claimed until the last try ends. One row per try: ``try_number, state,
+    total_sent, total_failed, still_pending``.
+    """
+    rows = []
+    with claimed(spark, paths.claims(campaign_id)) as claim:
+        for number in range(1, tries + 1):
+            if number > 1:
+                time.sleep(wait_seconds)
+            row = send_campaign(spark, recipients, campaign_id, run_date, sender_for(number), paths,
+                                probe=number > 1, claim=claim, **send_options).first()
+            rows.append((number, *(row[c] for c in ("state", "total_sent", "total_failed", "still_pending"))))
+            if row["state"] == "finished" or not claim.held():
+                break
+    return spark.createDataFrame(rows, "try_number INT, state STRING, total_sent BIGINT, total_failed BIGINT, "
+                                       "still_pending BIGINT")
 
 
 class GateStopped(RuntimeError):
@@ -262,7 +330,8 @@ def record_run(spark: SparkSession, history_path: str, seed_history: DataFrame |
     """Append summaries whose ``(campaign_id, run_date)`` is not yet reported.
 
     The history at ``history_path`` starts as a copy of ``seed_history`` the
-    first time. The first write of a key wins, so a rerun is a no-op.
+    first time. The first write of a key wins, so a rerun is a no-op. Each call writes
+    a folder of its own, so runs of different campaigns don't disturb each other.
     Returns the stored history with its ``report_key``.
     """
     stored = read_history(spark, history_path)
@@ -270,7 +339,7 @@ def record_run(spark: SparkSession, history_path: str, seed_history: DataFrame |
         base = seed_history if seed_history is not None else spark.createDataFrame(
             [], "campaign_id STRING, run_date DATE, audience_size BIGINT, total_sent BIGINT, "
                 "total_failed BIGINT, total_skipped BIGINT, elapsed_seconds DOUBLE")
-        base.select(*reports.HISTORY_COLUMNS).write.mode("errorifexists").parquet(history_path)
+        base.select(*reports.HISTORY_COLUMNS).write.mode("ignore").parquet(f"{history_path}/load=first")
         stored = spark.read.parquet(history_path)
-    reports.new_reports(stored, summaries).write.mode("append").parquet(history_path)
+    reports.new_reports(stored, summaries).write.parquet(f"{history_path}/load={uuid.uuid4()}")
     return reports.with_report_key(spark.read.parquet(history_path))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.time import as_date
-from audience_engine.operators import delivery, ingest, snapshots
+from audience_engine.operators import delivery, ingest
 from audience_engine.plans import runs
 from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _scored, _tables
 from audience_engine.plans.campaign import SHADOW_CAMPAIGN, seeded_paths
@@ -68,13 +68,15 @@ def stream_error_rate(spark: SparkSession, tables_dir: str, work_dir: str | None
 def stream_sends(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW_CAMPAIGN,
                  run_date=DEFAULT_RUN_DATE, threshold: float = DEFAULT_THRESHOLD,
                  send_batch: Callable = delivery.dry_run_sender, work_dir: str | None = None) -> DataFrame:
-    """Deliver the day's candidates as they land in the snapshot folder,
-    skipping everyone in the ledger; return this stream's delivery log."""
+    """Deliver the day's candidates as they land in the campaign's landing folder,
+    skipping everyone in the ledger; return this stream's delivery log.
+
+    Each call adds the candidates that are new for the run date to the same folder, and the
+    stream goes on from its checkpoint."""
     t = _tables(spark, tables_dir)
     d = as_date(run_date)
-    paths = seeded_paths(spark, t, "stream_sends", send_batch, work_dir)
-    path = snapshots.write_snapshot(_scored(t, d, threshold, "sms"), paths.snapshots, campaign_id, d)
-    ddl = spark.read.parquet(path).drop("campaign_id", "run_date").schema
-    stream_sends_module.send_available(spark, path, ddl, campaign_id, d, send_batch, paths,
-                                       f"{paths.root}/checkpoint")
+    paths = seeded_paths(spark, t, "stream_sends", send_batch, work_dir, campaign_id)
+    landed = stream_sends_module.land_candidates(_scored(t, d, threshold, "sms"), paths.landing(campaign_id), d)
+    stream_sends_module.send_available(spark, paths.landing(campaign_id), landed.schema, campaign_id, d, send_batch,
+                                       paths, f"{paths.root}/checkpoints/{campaign_id}")
     return delivery.read_log(spark, paths.log).where(F.col("run_id").contains("__stream-"))
