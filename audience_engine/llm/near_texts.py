@@ -372,6 +372,8 @@ def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             ]
             yield pa.array(packed, pa.binary())
 
+    # A filter on a deterministic function would compress every text twice, in two Python workers.
+    compressed = compressed.asNondeterministic()
     texts = only_possible(docs.select("key", "text"), keys, "key")
     return (
         texts.join(keys, "key").select("signature", compressed("text", "signature").alias("text"))
