@@ -80,7 +80,8 @@ def encode_documents(docs: DataFrame, ranks: str, into: str = "ids") -> DataFram
     """``docs`` with a binary column ``into``: the ids of text, little-endian unsigned 32-bit.
 
     ``ranks`` is the rank file, at the same path on every executor. Null texts are encoded
-    like empty ones, to no ids. A column already named ``into`` is replaced.
+    like empty ones, to no ids. A column already named ``into`` is replaced. Repeated rows are
+    returned as often as they occur.
     """
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

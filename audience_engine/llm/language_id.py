@@ -106,7 +106,8 @@ def identify_languages(docs: DataFrame, profiles: list[Profile], into: str = "la
     runner-up. Null texts and texts without a letter are ``und``, score 0 and
     rejected, as is everything when there are no profiles. Every other text
     gets a language, also when the margin is too narrow and it is rejected.
-    A column already named ``into`` is replaced; all others stay.
+    A column already named ``into`` is replaced; all others stay. Repeated rows are
+    returned as often as they occur.
     """
     @F.arrow_udf(RESULT)
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -174,6 +174,7 @@ def score_documents(docs: DataFrame, model: Model, into: str = "toxicity") -> Da
     Each sentence has its character range in the text and its own score; those of 0.5
     or more make the document toxic by themselves. Null and empty texts get the chance
     of being toxic for no visible reason. A column already named ``into`` is replaced.
+    Repeated rows are returned as often as they occur.
     """
     shape = pa.struct([
         ("score", pa.float64()),
