@@ -38,7 +38,7 @@ from audience_engine.functions.time import (
     utc_date,
     utc_date_ceil,
 )
-from audience_engine.operators.audience import CHANNELS, suppress
+from audience_engine.operators.audience import AUDIENCE_COLUMNS, CHANNELS, suppress
 from audience_engine.operators.scoring import P, SCORE_COLUMNS, latest_per_key
 
 
@@ -51,7 +51,7 @@ def calendar(spark, first: dt.date, last: dt.date) -> DataFrame:
 def search_ranges(activity: DataFrame, first: dt.date, last: dt.date, *, event_type: str = "search",
                   lookback_days: int = 90, min_events: int = 3) -> DataFrame:
     """Date ranges ``[r_start, r_end]`` within ``[first, last]`` on which a
-    renter has at least ``min_events`` events in the trailing window."""
+    renter has the same ``search_count`` of at least ``min_events`` in the trailing window."""
     daily = (
         activity.where(
             date_range_if_present(activity, "event_date", first - dt.timedelta(days=lookback_days),
@@ -84,15 +84,16 @@ def search_ranges(activity: DataFrame, first: dt.date, last: dt.date, *, event_t
             "renter_id",
             F.greatest(F.col("point"), date_lit(first)).alias("r_start"),
             F.least(F.date_sub("_next", 1), date_lit(last)).alias("r_end"),
+            F.col("_count").alias("search_count"),
         )
         .where(F.col("r_start") <= F.col("r_end"))
     )
 
 
 def profile_starts(profiles: DataFrame, *, channel: str = "sms", status: str = "churned",
-                   dormant_days: int = 30) -> DataFrame:
+                   dormant_days: int = 30, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each profile row passing the date-free rules, with the first run date
-    on which the dormancy and do-not-disturb rules hold: ``p_start``."""
+    on which the dormancy and do-not-disturb rules hold, ``p_start``, and the columns in ``keep``."""
     contact, consent = CHANNELS[channel]
     base = profiles.where(
         (F.col("subscription_status") == F.lit(status))
@@ -103,7 +104,7 @@ def profile_starts(profiles: DataFrame, *, channel: str = "sms", status: str = "
     )
     login_ok = F.date_add(utc_date("last_login"), dormant_days + 1)
     dnd_ok = F.coalesce(utc_date_ceil("dnd_until"), login_ok)
-    return base.select("renter_id", F.greatest(login_ok, dnd_ok).alias("p_start"))
+    return base.select("renter_id", *keep, F.greatest(login_ok, dnd_ok).alias("p_start"))
 
 
 def audience_ranges(profiles: DataFrame, activity: DataFrame, suppression: DataFrame, first: dt.date, last: dt.date,
@@ -119,6 +120,20 @@ def audience_ranges(profiles: DataFrame, activity: DataFrame, suppression: DataF
     )
 
 
+def daily_audiences(profiles: DataFrame, activity: DataFrame, suppression: DataFrame, first: dt.date,
+                    last: dt.date) -> DataFrame:
+    """The SMS audience of every date from ``first`` to ``last``: ``run_date`` and the audience columns."""
+    starts = suppress(profile_starts(profiles, keep=("email", "phone", "last_login")), suppression)
+    held = starts.join(search_ranges(activity, first, last), "renter_id").withColumn(
+        "_from", F.greatest("p_start", "r_start")
+    )
+    dated = held.where(F.col("_from") <= F.col("r_end")).withColumn(
+        "run_date", F.explode(F.sequence("_from", "r_end"))
+    )
+    since = F.datediff("run_date", utc_date("last_login")).cast("bigint")
+    return dated.withColumn("days_since_login", since).select("run_date", *AUDIENCE_COLUMNS)
+
+
 def scored_members(ranges: DataFrame, scores: DataFrame, first: dt.date, last: dt.date, threshold: float) -> DataFrame:
     """``run_date, renter_id`` of every scored audience row from ``first`` to ``last``."""
     day_scores = scores.where(

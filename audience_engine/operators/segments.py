@@ -128,13 +128,13 @@ def _salted(rows: DataFrame, segments: DataFrame, on: list[str]) -> DataFrame:
     rows meet them under one salt: no task gets all rows of a key.
     """
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
-    left = rows.withColumn("_salt", F.pmod(F.xxhash64("renter_id"), F.lit(SALTS)))
-    right = segments.select("*", salts)
-    same = left["_salt"] == right["_salt"]
+    left = rows.withColumn("_salt", F.pmod(F.xxhash64("renter_id"), F.lit(SALTS))).alias("l")
+    right = segments.select("*", salts).alias("r")
+    same = F.col("l._salt") == F.col("r._salt")
     for c in on:
-        same &= left[c].eqNullSafe(right[c])
-    return left.join(right, same).select(*[left[c] for c in rows.columns],
-                                         *[right[c] for c in segments.columns if c not in on])
+        same &= F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
+    return left.join(right, same).select(*[f"l.{c}" for c in rows.columns],
+                                         *[f"r.{c}" for c in segments.columns if c not in on])
 
 
 def segment_audiences(

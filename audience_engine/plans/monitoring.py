@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.functions.time import utc_date
 from audience_engine.operators import delivery_metrics as dm
-from audience_engine.operators import calibration, gates, message_trail, reports, run_metrics
+from audience_engine.operators import calibration, gates, lift, message_trail, reports, run_metrics
 from audience_engine.operators import metric_feed as feed
 from audience_engine.plans.audience import _tables
 
@@ -160,6 +160,12 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration.score_calibration(t.delivery_log, t.renter_send_scores, t.renter_activity)
 
 
+def campaign_lift(spark: SparkSession, tables_dir: str, last_run_date="2025-05-31") -> DataFrame:
+    """Conversions of contacted renters against those of equally active renters left alone."""
+    t = _tables(spark, tables_dir)
+    return lift.campaign_lift(t.delivery_log, t.renter_activity, last_run_date)
+
+
 def metric_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All monitoring metrics in one table, tagged by campaign and segment."""
     t = _tables(spark, tables_dir)

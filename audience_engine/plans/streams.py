@@ -8,19 +8,21 @@ stream resumes from its checkpoint and only new files are processed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.functions.time import as_date
+from audience_engine.functions.time import as_date, as_instant
 from audience_engine.operators import delivery, ingest
 from audience_engine.plans import runs
 from audience_engine.plans.audience import DEFAULT_RUN_DATE, DEFAULT_THRESHOLD, _scored, _tables
 from audience_engine.plans.campaign import SHADOW_CAMPAIGN, seeded_paths
+from audience_engine.plans.segments import score_tables
 from audience_engine.sources.tables import stream_path
 from audience_engine.sources.workspace import new_work_dir
-from audience_engine.streaming import activity, batch_log, scores
+from audience_engine.streaming import activity, batch_log, scores, segment_starts
 from audience_engine.streaming import sends as stream_sends_module
 
 
@@ -80,3 +82,20 @@ def stream_sends(spark: SparkSession, tables_dir: str, campaign_id: str = SHADOW
     stream_sends_module.send_available(spark, paths.landing(campaign_id), landed.schema, campaign_id, d, send_batch,
                                        paths, f"{paths.root}/checkpoints/{campaign_id}")
     return delivery.read_log(spark, paths.log).where(F.col("run_id").contains("__stream-"))
+
+
+def stream_segment_runs(spark: SparkSession, tables_dir: str, first_date="2025-04-01", last_date=DEFAULT_RUN_DATE,
+                        as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Start each segment once per date, as soon as its scores land, or apply its policy for a
+    missing model when its waiting time is over.
+
+    Decides what is due by ``as_of`` (now, unless given). Call it again with the same
+    ``work_dir`` to go on from the checkpoint.
+    """
+    t = _tables(spark, tables_dir)
+    now = as_instant(as_of) if as_of else dt.datetime.now(dt.timezone.utc)
+    decided = segment_starts.start_segments_available(
+        t, score_tables, stream_path(tables_dir, "renter_send_scores"),
+        work_dir or new_work_dir(spark, "stream_segment_runs"), as_date(first_date), as_date(last_date), now,
+    )
+    return decided.drop("snapshot")

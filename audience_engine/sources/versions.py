@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +62,15 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(root, version))
+
+
+def read_all(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """The rows of every committed version at ``root``; none if nothing was published."""
+    try:
+        log = spark.read.schema(LOG_DDL).parquet(f"{root.rstrip('/')}/_versions")
+        rows = spark.read.schema(f"{ddl}, version STRING").parquet(root)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+    return rows.join(log, "version", "left_semi").drop("version")
