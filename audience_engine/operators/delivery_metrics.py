@@ -25,11 +25,11 @@ def distinct_batches(send_batches: DataFrame) -> DataFrame:
     return send_batches.dropDuplicates(["batch_id"])
 
 
-def request_metrics(send_batches: DataFrame) -> DataFrame:
-    """Requests, recipients and provider calls per campaign and final status."""
+def request_metrics(send_batches: DataFrame, *by: str) -> DataFrame:
+    """Requests, recipients and provider calls per campaign, final status and ``by``."""
     return (
         distinct_batches(send_batches)
-        .groupBy("campaign_id", "status_code")
+        .groupBy("campaign_id", "status_code", *by)
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum(F.col("batch_size").cast("bigint")).alias("recipients"),
@@ -97,18 +97,22 @@ def error_rate_windows(
 def error_rate_from_batches(batches: DataFrame, window: str = "10 minutes",
                             limit: float = 0.05) -> DataFrame:
     """``error_rate_windows`` over batches that are already distinct."""
-    agg = batches.groupBy("campaign_id", F.window("sent_at", window).alias("w")).agg(
+    return with_error_rate(error_counts(batches, window), limit)
+
+
+def error_counts(batches: DataFrame, window: str, *by: str) -> DataFrame:
+    """Requests and 5xx errors of distinct batches per campaign, window and ``by``."""
+    counts = batches.groupBy("campaign_id", F.window("sent_at", window).alias("w"), *by).agg(
         F.count(F.lit(1)).alias("requests"),
         count_where(is_server_error("status_code")).alias("errors"),
     )
-    return agg.select(
-        "campaign_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "requests",
-        "errors",
-        ratio(F.col("errors"), F.col("requests")).alias("error_rate"),
-    ).withColumn("alert", F.col("error_rate") > F.lit(limit))
+    return counts.select("campaign_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "requests", "errors", *by)
+
+
+def with_error_rate(counts: DataFrame, limit: float) -> DataFrame:
+    rate = ratio(F.col("errors"), F.col("requests"))
+    return counts.withColumn("error_rate", rate).withColumn("alert", F.col("error_rate") > F.lit(limit))
 
 
 def delivery_daily_totals(send_batches: DataFrame) -> DataFrame:

@@ -64,13 +64,17 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     return reader.parquet(version_path(root, version))
 
 
-def read_all(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """The rows of every committed version at ``root``; none if nothing was published."""
+def read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows stored at ``path``, or none if nothing was written there yet."""
     try:
-        log = spark.read.schema(LOG_DDL).parquet(f"{root.rstrip('/')}/_versions")
-        rows = spark.read.schema(f"{ddl}, version STRING").parquet(root)
+        return spark.read.schema(ddl).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], ddl)
-    return rows.join(log, "version", "left_semi").drop("version")
+
+
+def read_all(spark: SparkSession, root: str, ddl: str) -> DataFrame:
+    """The rows of every committed version at ``root``; none if nothing was published."""
+    log = read_if_written(spark, f"{root}/_versions", LOG_DDL)
+    return read_if_written(spark, root, f"{ddl}, version STRING").join(log, "version", "left_semi").drop("version")

@@ -21,7 +21,3 @@ def run_available(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
-
-
-def epoch_path(root: str, epoch_id: int) -> str:
-    return f"{root.rstrip('/')}/epoch={int(epoch_id):012d}"

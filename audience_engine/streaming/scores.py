@@ -1,86 +1,58 @@
 """Score landing report, updated as score files arrive.
 
-Each micro-batch is reduced to one row per ``(score_date, renter_id)`` with
-its row count and latest time, written under its batch id in a folder of its
-own attempt, and logged once the write is complete. A batch replayed after a
-restart covers the same files, so the report reads one logged attempt per
-batch id and aggregates those partials: a score
-arriving days late is still counted on its own date, and distinct renters
-are exact across batches.
+Each micro-batch is reduced to one row per score date and renter, with its row count and latest
+time. The report of a date merges these rows, so a score that arrives days late is still counted on
+its own date, and distinct renters are exact across batches. Only dates with new scores are merged.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audience_engine.functions.time import utc_date
 from audience_engine.schemas import TABLE_DDL
-from audience_engine.streaming.common import epoch_path, file_stream, run_available
-
-PARTIAL_DDL = ("score_date DATE, renter_id STRING, n_rows BIGINT, latest_scored_at TIMESTAMP, "
-               "epoch BIGINT, attempt STRING")
-
-FINISHED_DDL = "epoch BIGINT, attempt STRING"
+from audience_engine.streaming import daily
+from audience_engine.streaming.common import file_stream, run_available
 
-
-def finished_path(partials_root: str) -> str:
-    """The log of complete attempts; readers of the partials skip its folder."""
-    return f"{partials_root.rstrip('/')}/_finished"
+PARTIAL_DDL = "renter_id STRING, n_rows BIGINT, latest_scored_at TIMESTAMP"
+REPORT_DDL = "n_rows BIGINT, n_renters BIGINT, latest_scored_at TIMESTAMP"
 
 
 def partial_landing(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(utc_date("scored_at").alias("score_date"), "renter_id").agg(
+    return scores.groupBy(utc_date("scored_at").alias("day"), "renter_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("scored_at").alias("latest_scored_at")
     )
 
 
 def landing_report(partials: DataFrame) -> DataFrame:
-    """``score_date, n_rows, n_renters, latest_scored_at`` from the partials."""
-    merged = partials.groupBy("score_date", "renter_id").agg(
+    """``day, n_rows, n_renters, latest_scored_at`` from the partials."""
+    merged = partials.groupBy("day", "renter_id").agg(
         F.sum("n_rows").alias("n_rows"), F.max("latest_scored_at").alias("latest_scored_at")
     )
-    return merged.groupBy("score_date").agg(
+    return merged.groupBy("day").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count("renter_id").alias("n_renters"),
         F.max("latest_scored_at").alias("latest_scored_at"),
     )
 
 
-def start_score_freshness(spark: SparkSession, source_path: str, partials_root: str, checkpoint: str, *,
+def start_score_freshness(spark: SparkSession, source_path: str, root: str, checkpoint: str, *,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     scores = file_stream(spark, source_path, TABLE_DDL["renter_send_scores"], max_files_per_trigger)
-
-    def write_partial(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{epoch_path(partials_root, epoch_id)}/attempt=a{uuid.uuid4().hex}"
-        partial_landing(batch).write.mode("errorifexists").parquet(path)
-        done = batch.sparkSession.createDataFrame([(epoch_id, path.rsplit("=", 1)[1])], FINISHED_DDL)
-        done.coalesce(1).write.mode("append").parquet(finished_path(partials_root))
-
-    writer = scores.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-    return writer.start()
+    return daily.start_landing(scores, partial_landing, root, checkpoint, available_now=available_now,
+                               processing_time="5 minutes")
 
 
-def read_report(spark: SparkSession, partials_root: str) -> DataFrame:
+def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The landing report of all complete batches; attempts that were cut off do not count."""
-    try:
-        finished = spark.read.schema(FINISHED_DDL).parquet(finished_path(partials_root))
-        partials = spark.read.schema(PARTIAL_DDL).parquet(partials_root)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return landing_report(spark.createDataFrame([], PARTIAL_DDL))
-    first = finished.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return landing_report(partials.join(first, ["epoch", "attempt"], "left_semi"))
+    found = daily.refreshed(spark, root, "landing", PARTIAL_DDL, landing_report, REPORT_DDL)
+    return found.select(F.col("day").alias("score_date"), "n_rows", "n_renters", "latest_scored_at")
 
 
-def score_freshness_available(spark: SparkSession, source_path: str, partials_root: str, checkpoint: str,
+def score_freshness_available(spark: SparkSession, source_path: str, root: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    run_available([start_score_freshness(spark, source_path, partials_root, checkpoint,
+    run_available([start_score_freshness(spark, source_path, root, checkpoint,
                                          max_files_per_trigger=max_files_per_trigger)])
-    return read_report(spark, partials_root)
+    return read_report(spark, root)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from audience_engine.operators import delivery_metrics as dm
 from audience_engine.operators import ingest
 from audience_engine.operators import score_stats
 from audience_engine.sources.tables import read_table
-from audience_engine.streaming import activity, batch_log, scores
+from audience_engine.streaming import activity, batch_log, daily, scores
 from frames import spark_rows
 
 
@@ -33,8 +36,7 @@ def test_score_stream_restart_matches_batch(spark, sf_dir, scratch):
     result = scores.score_freshness_available(spark, source, scratch + "/partials", scratch + "/ckpt")
     scores.score_freshness_available(spark, source, scratch + "/partials", scratch + "/ckpt")
     # An attempt that was cut off: a part of the first batch under a name that sorts first.
-    part = scores.partial_landing(table.limit(3))
-    part.write.parquet(f"{scores.epoch_path(scratch + '/partials', 0)}/attempt=a0")
+    daily.store_rows(scores.partial_landing(table.limit(3)), scratch + "/partials", 0, "a0")
     assert spark_rows(scores.read_report(spark, scratch + "/partials")) == spark_rows(result)
     assert spark_rows(result) == spark_rows(score_stats.score_freshness_by_day(table))
 
@@ -79,3 +81,31 @@ def test_batch_ingest_rerun_replaces(spark, sf_dir, scratch):
     kept, _ = ingest.split_activity(table)
     assert spark_rows(ingest.read_current_load(spark, out)) == spark_rows(kept)
     assert ingest.read_current_load(spark, out).count() == kept.count()
+
+
+def test_a_refresh_reads_only_days_with_new_rows(spark, scratch):
+    ddl, read = "day DATE, n BIGINT", []
+
+    def report(rows):
+        read.append({str(r.day) for r in rows.select("day").distinct().collect()})
+        return rows.groupBy("day").agg(F.sum("n").alias("total"))
+
+    def land_days(epoch, attempt, rows, complete=True):
+        frame = spark.createDataFrame([(dt.date(2025, 4, day), n) for day, n in rows], ddl)
+        daily.store_rows(frame, scratch, epoch, attempt)
+        if complete:
+            daily.log_attempt(frame, scratch, epoch, attempt)
+
+    def totals():
+        found = daily.refreshed(spark, scratch, "sums", "n BIGINT", report, "total BIGINT").collect()
+        assert len(found) == len({r.day for r in found})
+        return {r.day.day: r.total for r in found}
+
+    assert totals() == {} and read == []
+    land_days(0, "b", [(1, 1), (2, 2), (2, 3)])
+    assert totals() == {1: 1, 2: 5}
+    land_days(1, "a", [(2, 10), (3, 7)])
+    land_days(1, "b", [(2, 10), (3, 7)])
+    land_days(2, "a", [(1, 99)], complete=False)
+    assert totals() == totals() == {1: 1, 2: 15, 3: 7}
+    assert read == [{"2025-04-01", "2025-04-02"}, {"2025-04-02", "2025-04-03"}]
