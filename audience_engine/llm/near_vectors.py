@@ -31,8 +31,10 @@ BUCKET_ROWS = 1500
 BLOCK_ROWS = 3000
 #: Standard errors that an estimate may be off before a link is lost.
 ERRORS = 4.5
-#: Pairs computed exactly at a time.
-EXACT_PAIRS = 100_000
+#: Vectors compared exactly at a time, and the share of likely pairs from which one product of all
+#: of them is cheaper than one for each pair.
+EXACT_ROWS = 256
+DENSE = 0.05
 
 
 def table_sizes(rows: int, least_cosine: float = LEAST_COSINE) -> tuple[int, int]:
@@ -63,16 +65,28 @@ def estimates(codes: np.ndarray, factors: np.ndarray, unit: np.ndarray) -> tuple
 
 
 def close_pairs(
-    left: np.ndarray, codes: np.ndarray, factors: np.ndarray, right: np.ndarray, least: float
+    left: np.ndarray, codes: np.ndarray, factors: np.ndarray, right: np.ndarray, least: float, same: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs of unit vectors whose cosine reaches ``least``."""
+    """Row numbers of the pairs of unit vectors whose cosine reaches ``least``.
+
+    With ``same``, both sides hold the same vectors: each pair is then estimated from both
+    sides and returned once.
+    """
     found, bound = estimates(codes, factors, right)
-    a, b = np.nonzero(found >= (least - bound)[:, None])
-    near = np.zeros(len(a), bool)
-    for at in range(0, len(a), EXACT_PAIRS):
-        part = slice(at, at + EXACT_PAIRS)
-        near[part] = np.einsum("ij,ij->i", left[a[part]], right[b[part]]) >= least
-    return a[near], b[near]
+    likely = found >= (least - bound)[:, None]
+    if same:
+        likely = np.triu(likely | likely.T, 1)
+    pairs = []
+    for at in range(0, len(left), EXACT_ROWS):
+        part, rows = likely[at : at + EXACT_ROWS], left[at : at + EXACT_ROWS]
+        if part.mean() > DENSE:
+            a, b = np.nonzero(part & (rows @ right.T >= least))
+        else:
+            a, b = np.nonzero(part)
+            near = np.einsum("ij,ij->i", rows[a], right[b]) >= least
+            a, b = a[near], b[near]
+        pairs.append((a + at, b))
+    return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -123,13 +137,12 @@ def _link_cell(cell: pa.Table) -> pa.Table:
     unit, codes = _matrix(cell.column("embedding")), _bytes(cell.column("code"), np.uint8)
     factors, buckets = cell.column("factor").to_numpy(), _bytes(cell.column("buckets"), "<i4")
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    a, b = close_pairs(unit[left], codes[left], factors[left], unit[right], LEAST_COSINE)
+    a, b = close_pairs(unit[left], codes[left], factors[left], unit[right], LEAST_COSINE, first == second)
     a, b = left[a], right[b]
-    # Within a block every pair is estimated from both sides, but counted once.
-    if first == second:
-        a, b = np.unique(np.sort(np.stack([a, b], 1), axis=1), axis=0).T
     # Pairs that meet in several tables are counted in the first.
-    ok = (ids[a] != ids[b]) & ~(buckets[a, :table] == buckets[b, :table]).any(1)
+    ok = ids[a] != ids[b]
+    for earlier in range(table):
+        ok &= buckets[a, earlier] != buckets[b, earlier]
     a, b = a[ok], b[ok]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     least = ids.copy()

@@ -99,6 +99,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(links[i].n_links == 0 and links[i].kept for i in range(320, 325))
 
 
+def test_pairs_within_a_block_are_found_once_however_dense():
+    rng = np.random.default_rng(1)
+    for spread in (0.05, 0.3, 3.0):
+        rows = rng.normal(size=32) + rng.normal(size=(600, 32)) * spread
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        a, b = near_vectors.close_pairs(unit, *near_vectors.binary_codes(unit), unit, 0.9, same=True)
+        expected = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1))
+        assert (a < b).all() and np.array_equal(np.stack([a, b], 1), expected)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, "a", None, 1, "f", '{"b": 1.0, "a": {"z": [1, 2]}}'), (1, "b", "a", 0, "f", '{"b": "x"}'),
