@@ -295,10 +295,9 @@ def campaign_outcomes(delivery_log: DataFrame, suppression: DataFrame, days: int
         & (F.col("_sup") > F.col("first_sent"))
         & (F.col("_sup") <= F.col("first_sent") + F.make_dt_interval(F.lit(days)))
     )
-    unsubscribed = sends.join(buckets, cond, "left_semi").select(*keys, F.lit(True).alias("_unsub"))
-    marked = sends.join(unsubscribed, keys, "left")
+    marked = sends.join(buckets, cond, "left").groupBy(*keys).agg(F.bool_or(F.col("_rid").isNotNull()).alias("_unsub"))
     agg = marked.groupBy("campaign_id", "run_date").agg(
-        F.count(F.lit(1)).alias("reached"), count_where(F.col("_unsub").isNotNull()).alias("unsubscribed")
+        F.count(F.lit(1)).alias("reached"), count_where(F.col("_unsub")).alias("unsubscribed")
     )
     return agg.withColumn("unsubscribe_rate", ratio(F.col("unsubscribed"), F.col("reached")))
 
