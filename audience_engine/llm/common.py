@@ -14,7 +14,16 @@ from audience_engine.sources.workspace import new_work_dir
 FOLDS = 5
 
 
+#: Rows that go to a Python worker at a time. Texts and pages are long, so Spark's 10,000 take much memory.
+ROWS_AT_ONCE = 2000
+
+
+def send_short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_short_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

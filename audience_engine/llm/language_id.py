@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import held_out, learnable, read_table
+from audience_engine.llm.common import held_out, learnable, read_table, send_short_batches
 
 #: Raw text kept per language, in bytes.
 DICTIONARY_BYTES = 64 * 1024
@@ -135,6 +135,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confident_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents whose language is clear; the others are left out."""
+    send_short_batches(spark)
     profiles = learn_profiles(docs.where(learnable(F.col("doc_id"))))
     verdict = "language of the text"
     return identify_languages(docs, profiles, verdict).where(~F.col(f"`{verdict}`.rejected")).drop(verdict)

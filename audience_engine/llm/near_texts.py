@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import only_possible, read_table, stored
+from audience_engine.llm.common import only_possible, read_table, send_short_batches, stored
 from audience_engine.llm.graphs import components
 
 WORDS = 5
@@ -444,6 +444,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Documents without a doc_id stay, and so do all rows of a repeated doc_id if one of
     them stays.
     """
+    send_short_batches(spark)
     stays = F.col("doc_id") == F.col("component_id")
     gone = near_duplicate_groups(docs).groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("not stays")
     return docs.join(gone.select("doc_id"), "doc_id", "left_anti")

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import read_table
+from audience_engine.llm.common import read_table, send_short_batches
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -243,6 +243,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of ``docs`` with a checksum of their ids, as the last step of a corpus."""
+    send_short_batches(spark)
     return _digests(pack(docs, default_tokenizer()))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import read_table, stored
+from audience_engine.llm.common import read_table, send_short_batches, stored
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -284,6 +284,7 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sound_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the rules. They are counted again for this instead of being
     shuffled to meet their verdicts."""
+    send_short_batches(spark)
     shapes = pool_shapes(stored(count_texts(docs), "quality-counts"))
     rows = count_texts(docs, F.struct(*docs.columns).alias("document"))
     return judge(rows, shapes).where("kept").select("document.*")
