@@ -2,7 +2,7 @@
 
 ``send_batch(campaign_id, recipients, idempotency_key)`` is the caller's
 provider client; it returns ``(status_code, body)`` or an object with
-``status_code`` and ``body``, and may raise. It runs inside ``mapInPandas``
+``status_code`` and ``body``, and may raise. It runs inside ``mapInArrow``
 on the executors under this policy:
 
 * a batch succeeds or fails as a whole; any 2xx is a success;
@@ -32,7 +32,7 @@ import random
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -146,8 +146,9 @@ def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_
                       policy: RetryPolicy, seconds_between_calls: float = 0.0,
                       sleep: Callable[[float], None] | None = None, seed: int | None = None,
                       halt_after: int = HALT_AFTER, claim: Claim | None = None):
-    """The function given to ``mapInPandas``: sends batches, records each in the folder
-    ``records``, and returns their numbers."""
+    """The function given to ``mapInArrow``: sends batches, records each in the folder
+    ``records``, and returns their numbers. Only the recipients of the batch being sent are
+    Python objects, so the memory does not grow with the campaign."""
 
     def exists(storage: fs.FileSystem, path: str) -> bool:
         return storage.get_file_info(path).type != fs.FileType.NotFound
@@ -165,20 +166,21 @@ def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_
         latest = sorted(latest)[-halt_after:]
         return len(latest) == halt_after and not any(ok for _, ok in latest)
 
-    def send_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_partition(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = random.Random(seed)
         wait = sleep or time.sleep
         storage, folder = open_storage(records)
         next_call = time.monotonic()
         outcomes: list[list] = []
         for frame in frames:
-            for batch_index, recipients in zip(frame["batch_id"], frame["recipients"]):
+            for number, recipients in zip(frame["batch_id"], frame["recipients"], strict=True):
+                batch_index = number.as_py()
                 path = f"{folder}/batch-{batch_index:010d}.json"
                 if exists(storage, path):
                     continue
                 if exists(storage, f"{folder}/{HALTED}") or (claim and not claim.held()):
                     return
-                people = [dict(r) for r in recipients]
+                people = recipients.as_py()
                 ids = [p.get("renter_id") for p in people]
                 if (early := next_call - time.monotonic()) > 0:
                     wait(early)
@@ -187,14 +189,14 @@ def make_batch_sender(send_batch: Callable, records: str, campaign_id: str, run_
                 result = call_with_policy(send_batch, campaign_id, people, key, policy, wait, rng)
                 record = {
                     "campaign_id": campaign_id, "run_date": run_date.isoformat(), "run_id": run_id,
-                    "batch_id": batch_number(run_id, folder, batch_index), "batch_index": int(batch_index),
+                    "batch_id": batch_number(run_id, folder, batch_index), "batch_index": batch_index,
                     "recipients": ids, **result,
                 }
                 write_whole(storage, path, json.dumps(record).encode())
                 outcomes = [*outcomes, [result["sent_at"], result["ok"]]][-halt_after:]
                 if provider_is_down(storage, folder, outcomes):
                     write_whole(storage, f"{folder}/{HALTED}", b"")
-            yield frame[["batch_id"]]
+            yield frame.select(["batch_id"])
 
     return send_partition
 
@@ -226,7 +228,7 @@ def send_batches(payloads: DataFrame, send_batch: Callable, records: str, *, cam
                            concurrency / calls_per_second, sleep, seed, halt_after, claim)
     dealt = payloads.select("batch_id", "recipients").repartitionById(
         concurrency, (F.col("batch_id") % concurrency).cast("int"))
-    dealt.sortWithinPartitions("batch_id").mapInPandas(fn, "batch_id BIGINT").write.format("noop").mode(
+    dealt.sortWithinPartitions("batch_id").mapInArrow(fn, "batch_id BIGINT").write.format("noop").mode(
         "overwrite").save()
     halted = storage.get_file_info(f"{folder}/{HALTED}").type != fs.FileType.NotFound
     return not halted and (claim is None or claim.held())

@@ -1,8 +1,8 @@
 """Legacy sent-ledger documents: JSON objects from campaign id to renter ids.
 
 A document is valid when its whole text parses as JSON and is an object whose
-values are all arrays of strings. The check runs per document in a vectorised
-pandas UDF (``json`` from the standard library); the documents are then read
+values are all arrays of strings. The check (``json`` from the standard library) reads
+one document at a time and hands it on before the next; the documents are then read
 with Spark's own ``from_json`` and exploded to ``(campaign_id, renter_id)``
 pairs. Invalid documents go to a quarantine frame with their path and reason.
 """
@@ -10,8 +10,9 @@ pairs. Invalid documents go to a quarantine frame with their path and reason.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ CHECK_TYPE = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("normalized", T.StringType()),
 ])
+CHECK_ARROW = pa.struct([("valid", pa.bool_()), ("reason", pa.string()), ("normalized", pa.string())])
 
 
 def check_ledger_text(text: str | None) -> tuple[bool, str | None, str | None]:
@@ -57,15 +59,23 @@ def check_ledger_text(text: str | None) -> tuple[bool, str | None, str | None]:
     return True, None, json.dumps(merged)
 
 
-@F.pandas_udf(CHECK_TYPE)
-def _check_documents(bodies: pd.Series) -> pd.DataFrame:
-    rows = [check_ledger_text(b) for b in bodies]
-    return pd.DataFrame(rows, columns=["valid", "reason", "normalized"])
+def check_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents with their check, each in a batch of its own."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            valid, reason, normalized = check_ledger_text(batch["body"][i].as_py())
+            check = pa.array([{"valid": valid, "reason": reason, "normalized": normalized}], CHECK_ARROW)
+            document = batch.slice(i, 1)
+            yield pa.RecordBatch.from_arrays(
+                [document["doc_path"], document["written_at"], check], ["doc_path", "written_at", "_check"]
+            )
 
 
 def checked_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``_check`` struct column ``(valid, reason, normalized)``."""
-    return docs.select("doc_path", "written_at", _check_documents(F.col("body")).alias("_check"))
+    docs = docs.select("doc_path", "written_at", "body")
+    kinds = T.StructType([docs.schema["doc_path"], docs.schema["written_at"], T.StructField("_check", CHECK_TYPE)])
+    return docs.mapInArrow(check_documents, kinds)
 
 
 def import_ledger(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

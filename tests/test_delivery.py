@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from audience_engine.functions.executor import ship_by_value
 from audience_engine.operators import delivery
@@ -189,3 +191,26 @@ def test_retry_policy_delays():
     rng = random.Random(1)
     delays = [policy.delay(k, rng) for k in range(8)]
     assert all(0 <= d <= min(30.0, 2 ** k) for k, d in enumerate(delays))
+
+
+def test_a_sending_task_holds_the_recipients_of_one_batch(spark, scratch):
+    """The stand-in provider answers with how many objects the sending process holds."""
+    import datetime as dt
+
+    def held(batches: int) -> int:
+        people = F.expr("sequence(1, 100)")
+        payloads = spark.range(batches).select(
+            F.col("id").alias("batch_id"),
+            F.transform(people, lambda x: F.struct(*[
+                F.concat(F.lit(name), F.col("id"), F.lit("-"), x).alias(name) for name in ("renter_id", "email", "phone")
+            ])).alias("recipients"),
+        )
+        records = f"{scratch}/records-{batches}"
+        assert delivery.send_batches(
+            payloads, lambda *_: (200, str(sys.getallocatedblocks())), records, campaign_id="camp_1", run_id="run",
+            run_date=dt.date(2025, 6, 30), concurrency=1, calls_per_second=1e6,
+        )
+        return max(int(r["response_body"]) for r in delivery.read_records(spark, records).collect())
+
+    held(1)
+    assert held(400) - held(2) < 40_000  # 400 batches hold 160,000 objects

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
+
+import pyarrow as pa
 
 from audience_engine.operators import ledger
-from audience_engine.sources.ledger_files import check_ledger_text, import_ledger
+from audience_engine.sources.ledger_files import check_documents, check_ledger_text, import_ledger
 
 DOC_DDL = "doc_path STRING, written_at TIMESTAMP, body STRING"
 PAIR_DDL = "campaign_id STRING, renter_id STRING"
@@ -96,3 +99,16 @@ def test_written_documents_round_trip(spark, scratch):
                 if r["campaign_id"] is not None}
     assert read_documents(out) == expected
     assert expected["hot"][:3] == ["Z", "a", "back\\slash"] and len(expected["hot"]) == 3008
+
+
+def test_documents_are_checked_one_at_a_time():
+    body = json.dumps({"camp_1": [f"r_{i:016x}" for i in range(10_000)]})
+    names, written = [f"ledger/{i}.json" for i in range(50)], pa.nulls(50, pa.timestamp("us"))
+    batch = pa.RecordBatch.from_arrays([pa.array(names), written, pa.array([body] * 50)],
+                                       ["doc_path", "written_at", "body"])
+    tracemalloc.start()
+    checked = [(b["doc_path"][0].as_py(), b["_check"][0]["valid"].as_py()) for b in check_documents(iter([batch]))]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert checked == [(name, True) for name in names]
+    assert most < 15 * len(body)  # all documents together are 50 times as long
