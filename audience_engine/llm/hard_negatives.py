@@ -153,14 +153,18 @@ FOUND = "anchor_id long, place int, vec_id long, score long"
 
 
 def _search(anchors: DataFrame, groups: DataFrame, same_label: bool, most: int) -> DataFrame:
-    """The ``most`` best rows in each range of every anchor, with their ``rank`` from 1."""
+    """The ``most`` best rows in each range of every anchor, with their ``rank`` from 1.
+
+    Every part of the groups gets a copy of all anchors. The copies are shuffled and never broadcast:
+    together they are larger than the vectors, and Spark's estimate counts them as one.
+    """
     parts = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     blocks = _packed(anchors, BLOCK_ANCHORS, BLOCK).select(
         "width", everywhere, *[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "numbers", "low", "high")]
     )
     cells = groups.withColumn("part", F.pmod(F.xxhash64("first_id"), F.lit(parts)).cast("int")).join(
-        blocks, ["width", "part"]
+        blocks.hint("merge"), ["width", "part"]
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

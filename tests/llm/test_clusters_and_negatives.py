@@ -98,3 +98,12 @@ def test_segment_bounds_hold_the_exact_score():
         assert (low <= exact).all() and (exact <= high).all()
         widths.append((high - low).mean())
     assert widths == sorted(widths, reverse=True)
+
+
+def test_copies_of_the_anchors_are_never_broadcast(spark):
+    rows = spark.range(40).selectExpr("id AS vec_id", "id % 3 AS label", "array(0.5D, id / 40D) AS embedding", "2 AS width")
+    groups = hard_negatives._packed(rows, 10, hard_negatives.GROUP)
+    anchors = rows.where("vec_id < 4").selectExpr("*", "array(-1000000L) AS low", "array(1000000L) AS high")
+    found = hard_negatives._search(anchors, groups, True, 2)
+    assert found.count() == 8
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
