@@ -2,9 +2,9 @@
 
 Pages of a host share their menus, notices and footers. Pages are sorted by host and
 URL path, each is paired with the neighbour of other text whose path is nearest, their
-lines are aligned by longest common subsequence, and the lines they share are deleted. Where a page
-declares its article, that element is the main text: what it says stays even if another
-page repeats it, and lines outside it go even if no other page has them.
+lines are aligned by longest common subsequence, and the lines they share are deleted. The elements
+of the page then check what is left. Where a page declares its article, what it says comes
+back even if another page repeats it, and lines outside it go even if no other page has them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience_engine.functions.executor import ship_by_value
-from audience_engine.llm.common import only_possible, read_table, stored
+from audience_engine.llm.common import read_table, stored
 
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
@@ -162,17 +162,6 @@ def page_lines(html: str | None) -> list[Line]:
     return parser.finish()
 
 
-def article_lines(lines: list[Line]) -> list[str]:
-    """What the page's articles say.
-
-    An article in a sidebar or among related pages only announces another one. If such articles
-    hold more text than the others, the element around them is a wrapper, and they count too.
-    """
-    inside = [line for line in lines if line.place.in_article and not line.place.furniture]
-    size = lambda wrapped: sum(len(line.text) for line in inside if line.place.wrapped == wrapped)
-    return [line.text for line in inside if not line.place.wrapped or size(True) > size(False)]
-
-
 def _rows(a: list[str], b: list[str]) -> list[int]:
     """For each start of ``a`` a number whose bit j is 0 where ``b[j]`` lengthens the common subsequence."""
     where: dict[str, int] = {}
@@ -220,36 +209,49 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
 
 
 READ = T.StructType([
-    T.StructField("text", T.StringType()),
     T.StructField("lines", T.ArrayType(T.StringType())),
-    T.StructField("furniture", T.ArrayType(T.BooleanType())),
+    T.StructField("places", T.ArrayType(T.IntegerType())),
+    T.StructField("wrapped", T.ArrayType(T.BooleanType())),
+    T.StructField("marks", T.BinaryType()),
     T.StructField("digest", T.BinaryType()),
 ])
+#: A line is compared by a hash of so many bytes.
+MARK = 8
 
 
 def read_page(html: str | None) -> dict:
-    """The page's ``text`` where its elements settle it, and its ``lines`` outside articles.
+    """What a comparison needs to know of the page, and the lines that may be main text.
 
-    ``text`` is null, and ``furniture`` says which lines are, where only a comparison tells.
+    ``marks`` has a hash for every line of the page, different for lines inside and outside
+    articles. ``lines`` are those of the page's articles, or without any, those outside furniture;
+    ``places`` says where among all lines they are. ``wrapped`` says which article lines lie in a
+    possible piece of furniture, and is null on a page without an article. ``text`` is the main
+    text of a page that shares nothing with another.
     """
-    lines = page_lines(html)
-    article = article_lines(lines)
-    free = [line for line in lines if not line.place.in_article]
-    settled = bool(article) or all(line.place.furniture for line in free)
-    texts = [line.text for line in free]
-    return {
-        "text": "\n\n".join(article) if settled else None,
-        "lines": texts,
-        "furniture": None if settled else [line.place.furniture > 0 for line in free],
-        "digest": hashlib.blake2b("\n".join(texts).encode(), digest_size=16).digest(),
+    every = page_lines(html)
+    chosen = [i for i, line in enumerate(every) if line.place.in_article and not line.place.furniture]
+    declared = bool(chosen)
+    if not declared:
+        chosen = [i for i, line in enumerate(every) if not line.place.in_article and not line.place.furniture]
+    mark = lambda line: hashlib.blake2b(
+        line.text.encode(), digest_size=MARK, person=b"article" if line.place.in_article else b""
+    ).digest()
+    marks = b"".join(map(mark, every))
+    page = {
+        "lines": [every[i].text for i in chosen],
+        "places": chosen,
+        "wrapped": [every[i].place.wrapped for i in chosen] if declared else None,
+        "marks": marks,
+        "digest": hashlib.blake2b(marks, digest_size=16).digest(),
     }
+    return page | {"text": main_text(page, [])}
 
 
 @F.arrow_udf(READ)
 def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     kind = pa.struct([
-        ("text", pa.string()), ("lines", pa.list_(pa.string())), ("furniture", pa.list_(pa.bool_())),
-        ("digest", pa.binary()),
+        ("lines", pa.list_(pa.string())), ("places", pa.list_(pa.int32())), ("wrapped", pa.list_(pa.bool_())),
+        ("marks", pa.binary()), ("digest", pa.binary()),
     ])
     for pages in batches:
         yield pa.array([read_page(html.as_py()) for html in pages], kind)
@@ -263,28 +265,46 @@ def _later_is_nearer(path: pa.Array, earlier: pa.Array, later: pa.Array) -> pa.A
     return pa.array([shared(own, b) > shared(own, a) for own, a, b in rows], pa.bool_())
 
 
+def _split(marks: bytes | None) -> list[bytes]:
+    return [marks[i : i + MARK] for i in range(0, len(marks or b""), MARK)]
+
+
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _shared_places(lines: pa.Array, others: pa.Array) -> pa.Array:
-    rows = zip(lines, others, strict=True)
-    return pa.array([common_lines(a.as_py(), b.as_py() or []) for a, b in rows], pa.list_(pa.int32()))
+def _shared_places(marks: pa.Array, others: pa.Array) -> pa.Array:
+    rows = zip(marks, others, strict=True)
+    return pa.array([common_lines(_split(a.as_py()), _split(b.as_py())) for a, b in rows], pa.list_(pa.int32()))
 
 
-def unshared_text(lines: list[str], furniture: list[bool], shared: list[int]) -> str:
-    """The lines without furniture and shared ones. If all are shared, none of them can be
-    told from the main text, and they stay."""
-    gone = set(shared)
-    own = [i for i in range(len(lines)) if not furniture[i]]
-    return "\n\n".join(lines[i] for i in [i for i in own if i not in gone] or own)
+def main_text(page: dict, shared: list[int]) -> str:
+    """The lines of ``page`` that are its own, after a check against its elements.
+
+    ``shared`` are the places of the lines that the page has in common with its neighbour. If all
+    are shared, none of them can be told from the main text, and they stay. Where the page
+    declares an article, the shared lines inside it are put back, since articles repeat lines of others.
+
+    An article in a sidebar or among related pages only announces another one. If such articles hold
+    more text than the others, the element around them is a wrapper, and they count too, unless
+    the neighbour has all of them and not all of the others.
+    """
+    gone, lines, wrapped = set(shared), page["lines"], page["wrapped"]
+    own = [place not in gone for place in page["places"]]
+    if wrapped is None:
+        return "\n\n".join(line for line, stays in zip(lines, own, strict=True) if stays or not any(own))
+    size = lambda kind: sum(len(line) for line, w in zip(lines, wrapped, strict=True) if w == kind)
+    repeated = any(own) and not any(o and w for o, w in zip(own, wrapped, strict=True))
+    wrapper = size(True) > size(False) and not repeated
+    return "\n\n".join(line for line, w in zip(lines, wrapped, strict=True) if wrapper or not w)
 
 
 @F.arrow_udf(T.StringType())
-def _unshared_text(lines: pa.Array, furniture: pa.Array, shared: pa.Array) -> pa.Array:
-    rows = zip(lines, furniture, shared, strict=True)
-    return pa.array([unshared_text(a.as_py(), b.as_py(), c.as_py()) for a, b, c in rows], pa.string())
+def _main_text(lines: pa.Array, places: pa.Array, wrapped: pa.Array, shared: pa.Array) -> pa.Array:
+    rows = zip(lines, places, wrapped, shared, strict=True)
+    page = lambda *values: dict(zip(("lines", "places", "wrapped"), [v.as_py() for v in values], strict=True))
+    return pa.array([main_text(page(a, b, c), d.as_py() or []) for a, b, c, d in rows], pa.string())
 
 
 def _neighbours(views: DataFrame) -> DataFrame:
-    """``host``, ``digest`` and the digest of the nearest ``other`` view of every unsettled view.
+    """``host``, ``digest`` and the digest of the nearest ``other`` view of every view.
 
     Views are put in order by ranges, so that a large host is spread over many tasks.
     The first and last view of each range are compared across its ends.
@@ -292,7 +312,7 @@ def _neighbours(views: DataFrame) -> DataFrame:
     order = ["host", "path", "digest"]
     view = F.struct(*order)
     placed = stored(
-        views.select(*order, "unsettled").repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
+        views.select(*order).repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
         "page-order",
     )
     in_part = Window.partitionBy("part").orderBy(*order)
@@ -301,14 +321,12 @@ def _neighbours(views: DataFrame) -> DataFrame:
         "part", F.lag("last").over(parts).alias("last_before"), F.lead("first").over(parts).alias("first_after")
     )
     near = placed.join(F.broadcast(ends), "part").select(
-        *order, "unsettled",
+        *order,
         F.coalesce(F.lag(view).over(in_part), "last_before").alias("earlier"),
         F.coalesce(F.lead(view).over(in_part), "first_after").alias("later"),
     )
     same_host = lambda name: F.when(F.col(f"{name}.host") == F.col("host"), F.col(name))
-    near = near.where("unsettled").select(
-        *order, same_host("earlier").alias("earlier"), same_host("later").alias("later")
-    )
+    near = near.select(*order, same_host("earlier").alias("earlier"), same_host("later").alias("later"))
     later = _later_is_nearer(F.col("path"), F.col("earlier.path"), F.col("later.path"))
     other = F.when(later, F.col("later.digest")).otherwise(F.col("earlier.digest"))
     return near.select("host", "digest", other.alias("other"))
@@ -325,30 +343,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z]+:)?//([^/?#]*)", 1), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z]+:)?//[^/?#]*([^?#]*)", 1), F.lit(""))
-    read = stored(
-        pages.select("page_id", "url", host.alias("host"), path.alias("path"), _read(F.col("html")).alias("page"))
-        .select("page_id", "url", "host", "path", "page.*"),
-        "page-lines",
-    )
-    unsettled = read.where(F.col("text").isNull())
+    read = pages.select("page_id", "url", host.alias("host"), path.alias("path"), _read(F.col("html")).alias("page"))
     key = ["host", "digest"]
     views = stored(
-        only_possible(read, unsettled, "host").groupBy(*key).agg(
-            F.min("path").alias("path"), F.first("lines").alias("lines"),
-            F.bool_or(F.col("text").isNull()).alias("unsettled"),
+        read.select("host", "path", "page.digest", "page.marks").groupBy(*key).agg(
+            F.min("path").alias("path"), F.first("marks").alias("marks")
         ),
         "page-views",
     )
-    others = views.select("host", F.col("digest").alias("other"), F.col("lines").alias("other_lines"))
+    others = views.select("host", F.col("digest").alias("other"), F.col("marks").alias("other_marks"))
     shared = stored(
-        _neighbours(views).join(views.select(*key, "lines"), key).join(others, ["host", "other"], "left")
-        .select(*key, _shared_places(F.col("lines"), F.col("other_lines")).alias("shared")),
+        _neighbours(views).join(views.select(*key, "marks"), key).join(others, ["host", "other"], "left")
+        .select(*key, _shared_places(F.col("marks"), F.col("other_marks")).alias("shared")),
         "page-shared-lines",
     )
-    compared = unsettled.join(shared, key).select(
-        "page_id", "url", _unshared_text(F.col("lines"), F.col("furniture"), F.col("shared")).alias("text")
+    text = _main_text(F.col("lines"), F.col("places"), F.col("wrapped"), F.col("shared"))
+    return (
+        read.select("page_id", "url", "host", "page.digest", "page.lines", "page.places", "page.wrapped")
+        .join(shared, key, "left").select("page_id", "url", text.alias("text"))
     )
-    return read.where(F.col("text").isNotNull()).select("page_id", "url", "text").union(compared)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,16 @@ def test_shared_lines_go_and_articles_stay(spark):
     assert "First" in texts[1] and "Second" in texts[2]
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    """The teasers are longer than the articles, and only the next page shows that they are no main text."""
+    teasers = '<div class="related"><article>A long teaser that all pages of the site repeat</article></div>'
+    page = "<article><p>{}</p><p>Shared</p></article>" + teasers
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(3)] + [(3, "http://b.org/", teasers)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, PAGE)).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts == {i: f"{i}\n\nShared" for i in range(3)} | {3: "A long teaser that all pages of the site repeat"}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     plain = "<body><div>Welcome to us</div><p>{}</p><div>All rights</div>"
     urls = ["a.org/x/1", "a.org/x/1?again", "a.org/x/1", "a.org/z", "b.org/", "b.org/?again"]
