@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -209,12 +210,12 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
 
 
 READ = T.StructType([
-    T.StructField("lines", T.ArrayType(T.StringType())),
+    T.StructField("lines", T.BinaryType()),
     T.StructField("places", T.ArrayType(T.IntegerType())),
     T.StructField("wrapped", T.ArrayType(T.BooleanType())),
-    T.StructField("marks", T.BinaryType()),
     T.StructField("digest", T.BinaryType()),
 ])
+VIEW = T.StructType([T.StructField("marks", T.BinaryType()), T.StructField("digest", T.BinaryType())])
 #: A line is compared by a hash of so many bytes.
 MARK = 8
 
@@ -247,14 +248,35 @@ def read_page(html: str | None) -> dict:
     return page | {"text": main_text(page, [])}
 
 
+def pack_lines(lines: list[str]) -> bytes:
+    """The lines as they are shuffled. Texts are most of what a shuffle of pages writes, and
+    compressed one by one they take much less room than Spark's fast compression leaves them."""
+    return zlib.compress("\n".join(lines).encode(), 4)
+
+
+def unpack_lines(packed: bytes) -> list[str]:
+    text = zlib.decompress(packed).decode()
+    return text.split("\n") if text else []
+
+
+@F.arrow_udf(VIEW)
+def _view(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """What is compared of every page."""
+    kind = pa.struct([("marks", pa.binary()), ("digest", pa.binary())])
+    for pages in batches:
+        yield pa.array([read_page(html.as_py()) for html in pages], kind)
+
+
 @F.arrow_udf(READ)
 def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The lines of every page that may be main text, packed."""
     kind = pa.struct([
-        ("lines", pa.list_(pa.string())), ("places", pa.list_(pa.int32())), ("wrapped", pa.list_(pa.bool_())),
-        ("marks", pa.binary()), ("digest", pa.binary()),
+        ("lines", pa.binary()), ("places", pa.list_(pa.int32())), ("wrapped", pa.list_(pa.bool_())),
+        ("digest", pa.binary()),
     ])
+    packed = lambda page: page | {"lines": pack_lines(page["lines"])}
     for pages in batches:
-        yield pa.array([read_page(html.as_py()) for html in pages], kind)
+        yield pa.array([packed(read_page(html.as_py())) for html in pages], kind)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -299,20 +321,21 @@ def main_text(page: dict, shared: list[int]) -> str:
 @F.arrow_udf(T.StringType())
 def _main_text(lines: pa.Array, places: pa.Array, wrapped: pa.Array, shared: pa.Array) -> pa.Array:
     rows = zip(lines, places, wrapped, shared, strict=True)
-    page = lambda *values: dict(zip(("lines", "places", "wrapped"), [v.as_py() for v in values], strict=True))
+    page = lambda a, b, c: {"lines": unpack_lines(a.as_py()), "places": b.as_py(), "wrapped": c.as_py()}
     return pa.array([main_text(page(a, b, c), d.as_py() or []) for a, b, c, d in rows], pa.string())
 
 
 def _neighbours(views: DataFrame) -> DataFrame:
-    """``host``, ``digest`` and the digest of the nearest ``other`` view of every view.
+    """``host``, ``digest`` and ``marks`` of every view, and the ``other_marks`` of the view nearest to it.
 
     Views are put in order by ranges, so that a large host is spread over many tasks.
-    The first and last view of each range are compared across its ends.
+    The first and last view of each range are compared across its ends. The marks go along,
+    so that no join has to fetch them.
     """
     order = ["host", "path", "digest"]
-    view = F.struct(*order)
+    view = F.struct(*order, "marks")
     placed = stored(
-        views.select(*order).repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
+        views.select(*order, "marks").repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
         "page-order",
     )
     in_part = Window.partitionBy("part").orderBy(*order)
@@ -321,15 +344,15 @@ def _neighbours(views: DataFrame) -> DataFrame:
         "part", F.lag("last").over(parts).alias("last_before"), F.lead("first").over(parts).alias("first_after")
     )
     near = placed.join(F.broadcast(ends), "part").select(
-        *order,
+        *order, "marks",
         F.coalesce(F.lag(view).over(in_part), "last_before").alias("earlier"),
         F.coalesce(F.lead(view).over(in_part), "first_after").alias("later"),
     )
     same_host = lambda name: F.when(F.col(f"{name}.host") == F.col("host"), F.col(name))
-    near = near.select(*order, same_host("earlier").alias("earlier"), same_host("later").alias("later"))
+    near = near.select(*order, "marks", same_host("earlier").alias("earlier"), same_host("later").alias("later"))
     later = _later_is_nearer(F.col("path"), F.col("earlier.path"), F.col("later.path"))
-    other = F.when(later, F.col("later.digest")).otherwise(F.col("earlier.digest"))
-    return near.select("host", "digest", other.alias("other"))
+    other = F.when(later, F.col("later.marks")).otherwise(F.col("earlier.marks"))
+    return near.select("host", "digest", "marks", other.alias("other_marks"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -343,23 +366,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z]+:)?//([^/?#]*)", 1), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z]+:)?//[^/?#]*([^?#]*)", 1), F.lit(""))
-    read = pages.select("page_id", "url", host.alias("host"), path.alias("path"), _read(F.col("html")).alias("page"))
     key = ["host", "digest"]
     views = stored(
-        read.select("host", "path", "page.digest", "page.marks").groupBy(*key).agg(
+        pages.select(host.alias("host"), path.alias("path"), _view(F.col("html")).alias("page"))
+        .select("host", "path", "page.*").groupBy(*key).agg(
             F.min("path").alias("path"), F.first("marks").alias("marks")
         ),
         "page-views",
     )
-    others = views.select("host", F.col("digest").alias("other"), F.col("marks").alias("other_marks"))
     shared = stored(
-        _neighbours(views).join(views.select(*key, "marks"), key).join(others, ["host", "other"], "left")
-        .select(*key, _shared_places(F.col("marks"), F.col("other_marks")).alias("shared")),
+        _neighbours(views).select(*key, _shared_places(F.col("marks"), F.col("other_marks")).alias("shared")),
         "page-shared-lines",
     )
     text = _main_text(F.col("lines"), F.col("places"), F.col("wrapped"), F.col("shared"))
     return (
-        read.select("page_id", "url", "host", "page.digest", "page.lines", "page.places", "page.wrapped")
+        pages.select("page_id", "url", host.alias("host"), _read(F.col("html")).alias("page"))
+        .select("page_id", "url", "host", "page.*")
         .join(shared, key, "left").select("page_id", "url", text.alias("text"))
     )
 

@@ -76,6 +76,26 @@ def test_pages_are_compared_across_partitions(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(8)}
 
 
+def test_texts_are_shuffled_packed(spark):
+    """What the join of texts and shared lines shuffles is smaller than the texts."""
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(3, 10))) for _ in range(300)]
+    text = lambda: " ".join(rng.choices(words, k=1000))
+    rows = [(i, f"http://a.org/{i}", f"<article><p>{text()}</p><p>{text()}</p></article>") for i in range(40)]
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        pages = main_text.extract_main_text(spark.createDataFrame(rows, PAGE))
+        found = {r.page_id: r.text for r in pages.collect()}
+    finally:
+        spark.conf.set(broadcast, before)
+    assert found == {i: html[12:-14].replace("</p><p>", "\n\n") for i, _, html in rows}
+    stages = pages._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    shuffled = sum(int(str(stages.apply(i).getRuntimeStatistics().sizeInBytes())) for i in range(stages.size()))
+    assert 0 < shuffled < 0.6 * sum(map(len, found.values()))
+
+
 def test_archives_store_equal_payloads_once(spark):
     odd = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n"
     rows = [(1, "u", "same"), (2, "u\r\nx", "same"), (3, "u", odd), (4, None, None), (5, "u", ""), (3, "u", odd)]
