@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -24,8 +26,12 @@ def open_storage(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_whole(storage: fs.FileSystem, path: str, data: bytes) -> None:
-    """Write a file that readers see whole or not at all. Names with a dot in front are ignored."""
+    """Write a file that readers see whole or not at all. Names with a dot in front are ignored.
+
+    Several tasks may write the same file at once; the last one stays.
+    """
     folder, name = path.rsplit("/", 1)
-    with storage.open_output_stream(f"{folder}/.{name}.part") as out:
+    part = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    with storage.open_output_stream(part) as out:
         out.write(data)
-    storage.move(f"{folder}/.{name}.part", path)
+    storage.move(part, path)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from audience_engine.functions.executor import ship_by_value
 from audience_engine.operators import claims
 from audience_engine.plans import campaign, runs, streams
+from audience_engine.sources.shared_files import open_storage, write_whole
 
 ship_by_value(__name__)
 
@@ -72,6 +74,13 @@ def test_a_run_that_lost_its_claim_sends_nothing_more(spark, scratch):
     assert not called(scratch + "/calls")
 
 
+def test_tasks_may_write_the_same_file_at_once(scratch):
+    storage, folder = open_storage(f"file:{scratch}")
+    with ThreadPoolExecutor(8) as tasks:
+        list(tasks.map(lambda _: write_whole(storage, f"{folder}/_halted", b"x"), range(2000)))
+    assert os.listdir(scratch) == ["_halted"]
+
+
 @pytest.mark.parametrize("concurrency", [1, 4])
 def test_failures_in_a_row_stop_all_senders(spark, scratch, concurrency):
     calls = scratch + "/calls"
